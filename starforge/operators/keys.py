@@ -4,7 +4,9 @@ Spark has no global row order, so a dense numbering is built in three steps:
 range-partition on the order columns and sort within each partition; tag every row with
 its partition and its position there; then add the row counts of all earlier partitions.
 The per-partition count table has one row per partition, so broadcasting it is safe.
-The tagged rows are checkpointed so a lost executor cannot renumber them.
+Both uses of the tagged rows read the same range shuffle, and a recomputed shuffle
+output lands in the same partitions, so the numbering stays dense and unique even when
+an executor is lost. ``checkpoint=True`` additionally freezes the numbers themselves.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ def _order_columns(order: list[str | Column]) -> list[Column]:
 
 
 def ordinal(df: DataFrame, order: list[str | Column], name: str, partitions: int | None = None,
-            checkpoint: bool = True) -> DataFrame:
+            checkpoint: bool = False) -> DataFrame:
     """Add ``name`` = 1..n by ``order`` (ascending unless a Column says otherwise).
 
     ``order`` must be a total order (end it with a unique column) for the numbering to be
@@ -58,12 +60,13 @@ def ordinal_within(df: DataFrame, groups: list[str], order: list[str | Column],
     group's first number is subtracted, found by a partial aggregation.
     """
     numbered = ordinal(df, [*groups, *order], "_global", partitions)
-    starts = numbered.groupBy(*groups).agg(F.min("_global").alias("_start"))
+    starts = numbered.groupBy(*[F.col(g).alias(f"_start_{g}") for g in groups]).agg(
+        F.min("_global").alias("_start"))
+    cond = [F.col(g).eqNullSafe(F.col(f"_start_{g}")) for g in groups]
     return (
-        numbered.join(starts, [numbered[g].eqNullSafe(starts[g]) for g in groups])
-        .select(*[numbered[c] for c in numbered.columns], "_start")
+        numbered.join(starts, cond)
         .withColumn(name, F.col("_global") - F.col("_start") + 1)
-        .drop("_global", "_start")
+        .drop("_global", "_start", *[f"_start_{g}" for g in groups])
     )
 
 

@@ -105,7 +105,7 @@ def scd2_merge(stored: DataFrame, batch: DataFrame, spec: DimensionSpec, as_of:
     ``batch`` holds one row per natural key with the tracked columns and ``order``.
     Returns the whole new dimension and the per-key change report.
     """
-    report = classify(stored, batch, spec, order).persist()
+    report = classify(stored, batch, spec, order)
     updated = report.where(F.col("change_type") == "updated").select(*spec.keys).withColumn("_expire", F.lit(True))
     is_current = F.col(spec.current) == F.lit(True)
     expire = F.coalesce(F.col("_expire"), F.lit(False)) & is_current

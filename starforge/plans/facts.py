@@ -21,7 +21,8 @@ from starforge.plans.model import COST_MEASURES, FINANCIAL_MEASURES, WAGE_MEASUR
 
 
 def _year_top_date(dates: DataFrame, name: str) -> DataFrame:
-    return dates.groupBy("Year").agg(F.max("DateID").alias(name))
+    """Highest DateID per year: one row per calendar year, so always safe to broadcast."""
+    return F.broadcast(dates.groupBy("Year").agg(F.max("DateID").alias(name)))
 
 
 def _latest(order_key: str) -> F.Column:
@@ -33,7 +34,7 @@ def fact_financial_coarse(staging: DataFrame, dates: DataFrame, hospitals: DataF
                           places: DataFrame) -> DataFrame:
     """Per hospital name the staging row with the latest date of its year, joined to every
     current hospital of that name and every place of its state; ID by (HospitalID, GeographicID)."""
-    paired = staging.join(small_side(_year_top_date(dates, "Date_Key")), "Year")
+    paired = staging.join(_year_top_date(dates, "Date_Key"), "Year")
     kept = paired.groupBy("HospitalName").agg(
         F.max_by(F.struct("StateCode", "Date_Key", *FINANCIAL_MEASURES), _latest("Date_Key")).alias("k")
     ).select("HospitalName", "k.*")
@@ -50,7 +51,7 @@ def fact_demographic_coarse(staging: DataFrame, occupations: DataFrame, dates: D
     the latest date of its year; ID by DemographicID."""
     keys = ["NAICS", "OccupationTitle", "AreaName", "AreaCode"]
     versions = occupations.select("DemographicID", *keys)
-    joined = staging.join(versions, keys).join(small_side(_year_top_date(dates, "DateID")), "Year")
+    joined = staging.join(versions, keys).join(_year_top_date(dates, "DateID"), "Year")
     kept = joined.groupBy("DemographicID").agg(
         F.max_by(F.struct("DateID", *WAGE_MEASURES), _latest("DateID")).alias("k")
     ).select("DemographicID", "k.*")
@@ -63,11 +64,12 @@ def fact_health_care_cost_coarse(staging: DataFrame, hospitals: DataFrame, place
     of their year; per HospitalID the latest date, then smallest record_no, then smallest
     GeographicID; ID by HospitalID."""
     versions = hospitals.select("HospitalID", F.col("Provider_CCN").alias("ProviderCCN"))
-    first_place = places.groupBy(F.col("State_Code").alias("StateCode")).agg(
-        F.min("GeographicID").alias("GeographicID"))
+    # One row per state code: bounded by the list of states, broadcast.
+    first_place = F.broadcast(places.groupBy(F.col("State_Code").alias("StateCode")).agg(
+        F.min("GeographicID").alias("GeographicID")))
     joined = (staging.join(versions, "ProviderCCN")
-              .join(small_side(first_place), "StateCode")
-              .join(small_side(_year_top_date(dates, "DateID")), "Year"))
+              .join(first_place, "StateCode")
+              .join(_year_top_date(dates, "DateID"), "Year"))
     kept = joined.groupBy("HospitalID").agg(
         F.max_by(F.struct("GeographicID", "DateID", *COST_MEASURES), _latest("DateID")).alias("k")
     ).select("HospitalID", "k.*")
@@ -96,10 +98,11 @@ def _exact_keys(staging: DataFrame, hospitals: DataFrame, places: DataFrame, dat
     h = _current_key(hospitals, ["Provider_CCN"], "HospitalID", {"Provider_CCN": "ProviderCCN"})
     g = _current_key(places, ["State_Code", "County", "City"], "GeographicID",
                      {"State_Code": "StateCode"})
-    d = dates.groupBy("Year", "Month", "Day").agg(F.max("DateID").alias("_date_id"))
+    # At most one row per calendar day: broadcast.
+    d = F.broadcast(dates.groupBy("Year", "Month", "Day").agg(F.max("DateID").alias("_date_id")))
     out = _resolve(staging, h, ["ProviderCCN"], "HospitalID", "HospitalID")
     out = _resolve(out, small_side(g), ["StateCode", "County", "City"], "GeographicID", "GeographicID")
-    return _resolve(out, small_side(d), ["Year", "Month", "Day"], "_date_id", date_name)
+    return _resolve(out, d, ["Year", "Month", "Day"], "_date_id", date_name)
 
 
 def fact_financial_exact(staging: DataFrame, hospitals: DataFrame, places: DataFrame,
@@ -124,6 +127,6 @@ def fact_demographic_exact(staging: DataFrame, occupations: DataFrame, dates: Da
     keys = ["NAICS", "OccupationTitle", "AreaName", "AreaCode"]
     occ = _current_key(occupations, keys, "DemographicID", {})
     out = _resolve(staging, occ, keys, "DemographicID", "DemographicID")
-    out = _resolve(out, small_side(_year_top_date(dates, "_date_id")), ["Year"], "_date_id", "DateID")
+    out = _resolve(out, _year_top_date(dates, "_date_id"), ["Year"], "_date_id", "DateID")
     return ordinal(out, ["DemographicID", "DateID", "record_no"], "ID").select(
         "record_no", "ID", "DemographicID", "DateID", *WAGE_MEASURES)

@@ -77,11 +77,24 @@ def coarse_facts(wh: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def build_fact_tables(wh: Warehouse) -> None:
-    """Empty and rebuild the three fact tables (each a new version, switched in)."""
+def build_fact_tables(wh: Warehouse, batch_year: int | None = None) -> None:
+    """Empty and rebuild the three fact tables (each a new version, switched in).
+
+    A fact table the warehouse partitions by batch year keeps history instead: only the
+    batch's partition is replaced, and its IDs continue above the largest ID of the other
+    partitions (a one-row aggregate, added as a broadcast constant).
+    """
     wh.ensure_tables(FACT_TABLES)
     for name, df in coarse_facts(wh).items():
-        wh.replace(name, df)
+        if name in wh.partitioned and batch_year is not None:
+            part = wh.partitioned[name]
+            others = wh.table(name).where(F.col(part) != batch_year).agg(
+                F.coalesce(F.max("ID"), F.lit(0)).alias("_offset"))
+            shifted = df.crossJoin(F.broadcast(others)).withColumn(
+                "ID", F.col("ID") + F.col("_offset")).drop("_offset").withColumn(part, F.lit(batch_year))
+            wh.replace_partition(name, shifted)
+        else:
+            wh.replace(name, df)
 
 
 def load_batch(wh: Warehouse, cost_lines: DataFrame, wage_lines: DataFrame, year: int,
@@ -99,7 +112,7 @@ def load_batch(wh: Warehouse, cost_lines: DataFrame, wage_lines: DataFrame, year
         wh.log_step(year, "staging")
         if on_step:
             on_step("staging", year)
-        build_fact_tables(wh)
+        build_fact_tables(wh, year)
         wh.log_step(year, "done")
         if on_step:
             on_step("done", year)

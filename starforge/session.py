@@ -19,13 +19,17 @@ ADAPTIVE_SETTINGS = {
 
 
 def build_session(master: str = "local[*]", app: str = "starforge",
-                  shuffle_partitions: int = 8, extra: dict[str, str] | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, extra: dict[str, str] | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """A session for local runs and tests; on a cluster use the cluster's own session."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
+        .config("spark.sql.ui.retainedExecutions", "50")
     )
     for key, value in {**ADAPTIVE_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)

@@ -62,16 +62,8 @@ class Warehouse:
         for name in names or list(self.ddl):
             if self.exists(name):
                 continue
-            location = self._new_location(name)
-            writer = self._empty(name).write.mode("overwrite")
-            if name in self.partitioned:
-                writer = writer.partitionBy(self.partitioned[name])
-            writer.parquet(location)
             part = f" PARTITIONED BY ({self.partitioned[name]})" if name in self.partitioned else ""
-            self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({self._full_ddl(name)}) USING parquet{part} "
-                           f"LOCATION '{location}'")
-            if part:
-                self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
+            self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({self._full_ddl(name)}) USING parquet{part}")
             created.append(name)
         return created
 
@@ -98,6 +90,19 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(self.qualified(name))
 
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add the rows of ``df`` to the table's current version."""
+        self.ensure_tables([name])
+        cols = [f.name for f in self.schema(name).fields]
+        df.select(*[F.col(c).cast(self.schema(name)[c].dataType) for c in cols]).write.mode(
+            "append").parquet(self.location(name))
+        self.spark.catalog.refreshTable(self.qualified(name))
+
+    def location(self, name: str) -> str:
+        """Folder of the table's current version."""
+        return self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where(
+            "col_name = 'Location'").first()["data_type"]
+
     def truncate(self, name: str) -> None:
         """Empty a table, keeping its schema."""
         self.replace(name, self._empty(name))
@@ -112,8 +117,7 @@ class Warehouse:
         self.ensure_tables([name])
         part = self.partitioned[name]
         cols = [f.name for f in self.schema(name).fields]
-        location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where(
-            "col_name = 'Location'").first()["data_type"]
+        location = self.location(name)
         (df.select(*[F.col(c).cast(self.schema(name)[c].dataType) for c in cols])
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(location))
