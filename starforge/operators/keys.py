@@ -4,9 +4,11 @@ Spark has no global row order, so a dense numbering is built in three steps:
 range-partition on the order columns and sort within each partition; tag every row with
 its partition and its position there; then add the row counts of all earlier partitions.
 The per-partition count table has one row per partition, so broadcasting it is safe.
-Both uses of the tagged rows read the same range shuffle, and a recomputed shuffle
-output lands in the same partitions, so the numbering stays dense and unique even when
-an executor is lost. ``checkpoint=True`` additionally freezes the numbers themselves.
+The tagged rows feed both the counts and the numbering. Spark would compute them twice
+(the count branch is column-pruned, so its range shuffle is not reused), and range
+bounds sampled from shuffled input can differ between the two computations. So the
+tagged rows are checkpointed to the shared checkpoint folder first: both uses then read
+the same partitions, and a lost executor cannot renumber them.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ def _order_columns(order: list[str | Column]) -> list[Column]:
 
 
 def ordinal(df: DataFrame, order: list[str | Column], name: str, partitions: int | None = None,
-            checkpoint: bool = False) -> DataFrame:
+            checkpoint: bool = True) -> DataFrame:
     """Add ``name`` = 1..n by ``order`` (ascending unless a Column says otherwise).
 
     ``order`` must be a total order (end it with a unique column) for the numbering to be
