@@ -22,6 +22,7 @@ from starforge.operators.scd import (
     scd2_merge,
 )
 from starforge.plans import batches
+from starforge.plans import sql_parts as _sql
 from starforge.plans.model import DATES, GEOGRAPHY, HOSPITAL, OCCUPATION, DimensionSpec
 from starforge.plans.warehouse_load import load_dimensions as merge_drop_dimensions
 from starforge.plans.warehouse_load import year_end
@@ -272,3 +273,103 @@ def load_dimensions(spark: SparkSession, data_dir: str, year: int = 2019) -> Dat
         model.clean_cost.unpersist()
         model.clean_wage.unpersist()
     return spark.createDataFrame(out, "dimension string, new_keys bigint, changed_keys bigint, rows bigint")
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+
+_PLACES_2019 = f"""{_sql.cost_clean_ctes('file_year = 2019')},
+batch AS (SELECT state_code AS State_Code, county AS County, city AS City,
+                 arg_min(rural_versus_urban, record_no) AS RuralVsUrban, min(record_no) AS first_record_no
+          FROM cost_clean GROUP BY 1, 2, 3)"""
+
+_HOSPITALS_2019 = f"""{_sql.cost_clean_ctes('file_year = 2019')},
+batch AS (SELECT CAST(provider_ccn AS INTEGER) AS Provider_CCN, arg_min(hospital_name, record_no) AS Hospital_Name,
+                 min(record_no) AS first_record_no FROM cost_clean GROUP BY 1)"""
+
+NEW_KEYS_ANTI_JOIN_SQL = f"""
+WITH {_PLACES_2019}
+SELECT State_Code, County, City, first_record_no FROM batch b
+WHERE NOT EXISTS (SELECT 1 FROM geographic_info g
+                  WHERE g.state_code = b.State_Code AND g.county = b.County AND g.city = b.City)"""
+
+MATCHED_KEYS_SEMI_JOIN_SQL = f"""
+WITH {_PLACES_2019}
+SELECT b.State_Code, b.County, b.City, b.first_record_no, count(*) AS versions
+FROM batch b JOIN geographic_info g ON g.state_code = b.State_Code AND g.county = b.County AND g.city = b.City
+GROUP BY 1, 2, 3, 4"""
+
+LOOKUP_FIRST_STORED_VERSION_SQL = f"""
+WITH {_PLACES_2019},
+firsts AS (SELECT state_code, county, city, min(geographic_id) AS geographic_id,
+                  arg_min(rural_vs_urban, geographic_id) AS stored_rural_vs_urban
+           FROM geographic_info GROUP BY 1, 2, 3)
+SELECT b.State_Code, b.County, b.City, f.geographic_id, f.stored_rural_vs_urban,
+       b.RuralVsUrban AS batch_rural_vs_urban, f.stored_rural_vs_urban IS DISTINCT FROM b.RuralVsUrban AS differs
+FROM batch b JOIN firsts f ON f.state_code = b.State_Code AND f.county = b.County AND f.city = b.City"""
+
+LOOKUP_CURRENT_HOSPITAL_SQL = f"""
+WITH {_sql.cost_clean_ctes('file_year = 2019')}
+SELECT c.record_no, h.hospital_id FROM cost_clean c JOIN hospital_info h
+  ON h.is_current AND h.hospital_name = c.hospital_name"""
+
+LOOKUP_OCCUPATION_VERSIONS_SQL = f"""
+WITH {_sql.wage_clean_ctes('file_year = 2019')}
+SELECT w.record_no, o.demographic_id FROM wage_clean w JOIN occupational_info o
+  ON o.naics = CAST(w.naics AS INTEGER) AND o.occupation_title = w.occ_title
+ AND o.area_name = w.area_title AND o.area_code = w.prim_state"""
+
+LOOKUP_GEOGRAPHY_BY_STATE_SQL = f"""
+WITH {_sql.cost_clean_ctes('file_year = 2019')}
+SELECT c.record_no, g.geographic_id FROM cost_clean c JOIN geographic_info g ON g.state_code = c.state_code"""
+
+CONTINUE_KEYS_SQL = f"""
+WITH {_HOSPITALS_2019},
+fresh AS (SELECT * FROM batch b WHERE NOT EXISTS (
+            SELECT 1 FROM hospital_info h WHERE h.provider_ccn = b.Provider_CCN))
+SELECT Provider_CCN, (SELECT coalesce(max(hospital_id), 0) FROM hospital_info)
+       + row_number() OVER (ORDER BY first_record_no) AS hospital_id FROM fresh"""
+
+MAX_KEY_SQL = """
+SELECT 'hospital_info' AS "table", coalesce(max(hospital_id), 0) AS max_id, count(*) AS rows FROM hospital_info
+UNION ALL SELECT 'geographic_info', coalesce(max(geographic_id), 0), count(*) FROM geographic_info
+UNION ALL SELECT 'occupational_info', coalesce(max(demographic_id), 0), count(*) FROM occupational_info"""
+
+CURRENT_DIMENSION_SNAPSHOT_SQL = """
+SELECT provider_ccn, max(hospital_id) AS hospital_id, arg_max(hospital_name, hospital_id) AS hospital_name,
+       arg_max(effective_date, hospital_id) AS effective_date, count(*) AS current_rows
+FROM hospital_info WHERE is_current AND provider_ccn IS NOT NULL GROUP BY provider_ccn"""
+
+CHANGED_COLUMNS_SQL = f"""
+WITH {_HOSPITALS_2019},
+cur AS (SELECT provider_ccn, arg_max(hospital_name, hospital_id) AS name FROM hospital_info
+        WHERE is_current AND provider_ccn IS NOT NULL GROUP BY provider_ccn)
+SELECT b.Provider_CCN, CASE WHEN b.Hospital_Name IS DISTINCT FROM c.name THEN ['Hospital_Name']
+                            ELSE CAST([] AS VARCHAR[]) END AS changed_columns
+FROM batch b JOIN cur c ON c.provider_ccn = b.Provider_CCN"""
+
+DIMENSION_INTEGRITY_VIOLATIONS_SQL = """
+WITH dims AS (
+  SELECT 'hospital_info' AS t, hospital_id AS id, CAST(provider_ccn AS VARCHAR) AS k1, '' AS k2, '' AS k3, '' AS k4,
+         effective_date AS s, expiration_date AS e, is_current AS c FROM hospital_info WHERE provider_ccn IS NOT NULL
+  UNION ALL
+  SELECT 'geographic_info', geographic_id, state_code, county, city, '', effective_date, expiration_date, is_current
+  FROM geographic_info WHERE state_code IS NOT NULL AND county IS NOT NULL AND city IS NOT NULL
+  UNION ALL
+  SELECT 'occupational_info', demographic_id, CAST(naics AS VARCHAR), occupation_title, area_name, area_code,
+         effective_date, expiration_date, is_current FROM occupational_info
+  WHERE naics IS NOT NULL AND occupation_title IS NOT NULL AND area_name IS NOT NULL AND area_code IS NOT NULL),
+raw AS (
+  SELECT 'hospital_info' AS t, hospital_id AS id, effective_date AS s, expiration_date AS e, is_current AS c FROM hospital_info
+  UNION ALL SELECT 'geographic_info', geographic_id, effective_date, expiration_date, is_current FROM geographic_info
+  UNION ALL SELECT 'occupational_info', demographic_id, effective_date, expiration_date, is_current FROM occupational_info)
+SELECT a.t AS "table", a.id, 'multiple_current' AS violation FROM dims a
+WHERE a.c AND EXISTS (SELECT 1 FROM dims b WHERE b.t = a.t AND b.k1 = a.k1 AND b.k2 = a.k2 AND b.k3 = a.k3
+                      AND b.k4 = a.k4 AND b.c AND b.id <> a.id)
+UNION ALL
+SELECT a.t, a.id, 'overlap' FROM dims a
+WHERE a.e > a.s AND EXISTS (SELECT 1 FROM dims b WHERE b.t = a.t AND b.k1 = a.k1 AND b.k2 = a.k2 AND b.k3 = a.k3
+                      AND b.k4 = a.k4 AND b.id <> a.id AND b.e > b.s AND b.s < a.e AND a.s < b.e)
+UNION ALL
+SELECT t, id, 'bad_range' FROM raw WHERE e <= s
+UNION ALL
+SELECT t, id, 'flag' FROM raw WHERE (c AND e <> DATE '9999-12-31') OR (NOT c AND e = DATE '9999-12-31')"""

@@ -21,6 +21,7 @@ from starforge.operators.clean import (
 )
 from starforge.operators.keys import ordinal
 from starforge.plans import batches
+from starforge.plans import sql_parts as _sql
 from starforge.plans.model import (
     COST_FEED_COLUMNS,
     MONEY_COLUMNS,
@@ -225,3 +226,85 @@ def feed_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = spark.read.parquet(f"{root}/accepted")
     return quarantined.unionByName(accepted).select(
         "feed", "record_no", F.col("file_year").cast("int"), "reason")
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+
+
+_COST_FEED = ", ".join(COST_FEED_COLUMNS)
+_WAGE_FEED = ", ".join(WAGE_FEED_COLUMNS)
+
+EXTRACT_FEED_SUBSET_SQL = f"""
+SELECT record_no, {_COST_FEED} FROM cost_reports
+WHERE file_year = 2020 AND {_sql.complete(COST_FEED_COLUMNS)}"""
+
+PARSE_CURRENCY_SQL = "SELECT record_no, " + ", ".join(
+    f"{_sql.money(m)} AS {m}" for m in MONEY_COLUMNS) + " FROM cost_reports WHERE file_year = 2022"
+
+MARKERS_TO_NULL_SQL = "SELECT record_no, " + ", ".join(
+    f"CASE WHEN {c} IN {_sql.MARKERS} THEN NULL ELSE {c} END AS {c}" for c in WAGE_FEED_COLUMNS
+) + " FROM wage_estimates WHERE file_year = 2022"
+
+FISCAL_DATE_PARTS_SQL = f"""
+SELECT record_no, CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day
+FROM (SELECT record_no, {_sql.mdy_date('fiscal_year_begin_date')} AS d FROM cost_reports WHERE file_year = 2022)"""
+
+CLEAN_HOSPITAL_FEED_SQL = f"""
+WITH {_sql.cost_clean_ctes('file_year = 2022')}
+SELECT record_no, {_COST_FEED}, total_revenue, profit_margin, cost_to_revenue_ratio FROM cost_clean"""
+
+FINANCIAL_MEASURES_SQL = f"""
+WITH {_sql.cost_clean_ctes('file_year = 2022')}
+SELECT record_no, total_revenue, total_revenue - total_costs AS profit, profit_margin, cost_to_revenue_ratio
+FROM cost_clean"""
+
+DISTINCT_REPORT_ROWS_SQL = f"""
+WITH {_sql.cost_clean_ctes('file_year = 2022')}
+SELECT min(record_no) AS record_no, count(*) AS copies FROM cost_parsed GROUP BY {_COST_FEED}"""
+
+CLEAN_WAGE_FEED_SQL = f"""
+WITH {_sql.wage_clean_ctes('file_year = 2022')}
+SELECT record_no, {_WAGE_FEED}, CAST(year AS INTEGER) AS year FROM wage_clean"""
+
+IMPUTE_WAGE_MEDIANS_SQL = f"""
+WITH {_sql.wage_clean_ctes('file_year = 2022')}
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS wage_column, median({c}) AS median, count(*) - count({c}) AS filled FROM wage_numbers"
+    for c in WAGE_COLUMNS)
+
+BATCH_ROW_COUNTS_SQL = f"""
+WITH {_sql.cost_clean_ctes('true', per_year=True)},
+cost_sizes AS (SELECT file_year, count(*) AS raw_rows,
+                      count(*) FILTER (WHERE NOT {_sql.missing(COST_FEED_COLUMNS)}) AS complete_rows
+               FROM cost_reports GROUP BY file_year),
+cost_kept_rows AS (SELECT file_year, count(*) AS kept_rows FROM cost_clean GROUP BY file_year),
+wage_sizes AS (SELECT file_year, count(*) AS raw_rows,
+                      count(*) FILTER (WHERE NOT {_sql.missing(WAGE_FEED_COLUMNS)}) AS complete_rows
+               FROM wage_estimates GROUP BY file_year)
+SELECT 'cost' AS feed, s.file_year, s.raw_rows, s.complete_rows, coalesce(k.kept_rows, 0) AS kept_rows
+FROM cost_sizes s LEFT JOIN cost_kept_rows k USING (file_year)
+UNION ALL
+SELECT 'wage', file_year, raw_rows, complete_rows, complete_rows FROM wage_sizes"""
+
+HEAD_CLEANED_ROWS_SQL = f"""
+WITH {_sql.cost_clean_ctes('file_year = 2021')}, {_sql.wage_clean_ctes('file_year = 2021')}
+SELECT * FROM (SELECT 'cost' AS feed, record_no FROM cost_clean ORDER BY record_no LIMIT 100)
+UNION ALL
+SELECT * FROM (SELECT 'wage' AS feed, record_no FROM wage_clean ORDER BY record_no LIMIT 100)"""
+
+DEDUPE_KEEP_FIRST_SQL = f"""
+WITH {_sql.cost_clean_ctes('file_year = 2022')}
+SELECT state_code, county, city, min(record_no) AS record_no,
+       arg_min(rural_versus_urban, record_no) AS rural_versus_urban, count(*) AS rows
+FROM cost_clean GROUP BY state_code, county, city"""
+
+COMPOSITE_KEY_LABEL_SQL = f"""
+WITH {_sql.cost_clean_ctes('file_year = 2022')},
+places AS (SELECT DISTINCT state_code, county, city FROM cost_clean),
+labelled AS (SELECT *, state_code || '_' || county || '_' || city AS label FROM places)
+SELECT state_code, county, city, label, count(*) OVER (PARTITION BY label) AS places FROM labelled"""
+
+SURROGATE_KEYS_SQL = f"""
+WITH {_sql.wage_clean_ctes('true')}
+SELECT record_no, row_number() OVER (ORDER BY record_no) AS row_key FROM wage_clean"""

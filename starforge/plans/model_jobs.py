@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.keys import ordinal
 from starforge.plans import batches
+from starforge.plans import sql_parts as _sql
 from starforge.sources.feeds import read_cost_lines, read_wage_lines
 
 
@@ -151,3 +152,96 @@ def top1_latest_date(spark: SparkSession, data_dir: str, year: int = 2019) -> Da
     return paired.groupBy("HospitalName").agg(
         F.max_by(F.struct("DateID", "record_no"), F.struct(F.col("DateID"), -F.col("record_no"))).alias("k")
     ).select("HospitalName", "k.DateID", "k.record_no")
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+
+
+_COST_2022 = _sql.cost_clean_ctes("file_year = 2022")
+_WAGE_2022 = _sql.wage_clean_ctes("file_year = 2022")
+
+DIM_HOSPITAL_SQL = f"""
+WITH {_COST_2022}
+SELECT CAST(provider_ccn AS INTEGER) AS Provider_CCN, arg_min(hospital_name, record_no) AS Hospital_Name,
+       min(record_no) AS first_record_no
+FROM cost_clean GROUP BY 1"""
+
+DIM_GEOGRAPHY_SQL = f"""
+WITH {_COST_2022}
+SELECT state_code AS State_Code, county AS County, city AS City,
+       arg_min(rural_versus_urban, record_no) AS RuralVsUrban, min(record_no) AS first_record_no
+FROM cost_clean GROUP BY 1, 2, 3"""
+
+DIM_DATE_SQL = f"""
+WITH {_COST_2022}, {_sql.dim_date_ctes()}
+SELECT DateID, Year, Quarter, Month, Day FROM dim_date"""
+
+DIM_OCCUPATION_SQL = f"""
+WITH {_WAGE_2022}
+SELECT record_no, CAST(naics AS INTEGER) AS NAICS, occ_title AS OccupationTitle, occ_code AS IndustryGroup,
+       area_title AS AreaName, prim_state AS AreaCode FROM wage_clean"""
+
+STAGE_HEALTH_CARE_COST_SQL = f"""
+WITH {_COST_2022}
+SELECT record_no, {_sql.date_parts()}, CAST(provider_ccn AS INTEGER) AS ProviderCCN,
+       hospital_name AS HospitalName, state_code AS StateCode, county AS County, city AS City,
+       {_sql.COST_MEASURES_SQL}
+FROM cost_clean"""
+
+STAGE_FINANCIAL_SQL = f"""
+WITH {_COST_2022}
+SELECT record_no, hospital_name AS HospitalName, state_code AS StateCode, county AS County, city AS City,
+       {_sql.date_parts()}, total_revenue AS TotalIncome, total_revenue - total_costs AS Profit,
+       profit_margin AS ProfitMargin, CAST(provider_ccn AS INTEGER) AS ProviderCCN
+FROM cost_clean"""
+
+STAGE_DEMOGRAPHIC_SQL = f"""
+WITH {_WAGE_2022}
+SELECT record_no, {_sql.OCCUPATION_KEY}, CAST(year AS INTEGER) AS Year, {_sql.WAGE_MEASURES_SQL}
+FROM wage_clean"""
+
+FINANCIAL_MEASUREMENT_ROWS_SQL = f"""
+WITH {_COST_2022}
+SELECT record_no, CAST(provider_ccn AS INTEGER) AS ProviderCCN, medicaid_charges AS MedicaidCharges,
+       stand_alone_chip_charges AS StandAloneCHIPCharges, total_revenue AS TotalIncome,
+       total_revenue - total_costs AS Profit, net_income AS NetIncome,
+       {_sql.mdy_date('fiscal_year_begin_date')} AS Date, state_code AS StateCode
+FROM cost_clean"""
+
+DEMOGRAPHIC_MEASUREMENT_KEYS_SQL = f"""
+WITH {_WAGE_2022}
+SELECT record_no, {_sql.OCCUPATION_KEY} FROM wage_clean"""
+
+MERGE_DATE_TO_FINANCIAL_SQL = f"""
+WITH {_COST_2022}, {_sql.dim_date_ctes()}
+SELECT c.record_no, CAST(c.provider_ccn AS INTEGER) AS ProviderCCN, c.medicaid_charges AS MedicaidCharges,
+       c.stand_alone_chip_charges AS StandAloneCHIPCharges, c.total_revenue AS TotalIncome,
+       c.total_revenue - c.total_costs AS Profit, c.net_income AS NetIncome, d.Date
+FROM cost_clean c JOIN dim_date d ON {_sql.mdy_date('c.fiscal_year_begin_date')} = d.Date"""
+
+MERGE_COST_TO_FINANCIAL_SQL = f"""
+WITH {_COST_2022}, {_sql.dim_date_ctes()},
+fin AS (SELECT row_number() OVER (ORDER BY record_no) AS CostID, d.DateID AS Date_Key,
+               CAST(c.provider_ccn AS INTEGER) AS ProviderCCN, c.total_revenue AS TotalIncome,
+               c.total_revenue - c.total_costs AS Profit, c.net_income, c.medicaid_charges, c.stand_alone_chip_charges
+        FROM cost_clean c LEFT JOIN dim_date d ON {_sql.mdy_date('c.fiscal_year_begin_date')} = d.Date)
+SELECT f.CostID, f.Date_Key, f.ProviderCCN, f.TotalIncome, f.Profit
+FROM fin f LEFT JOIN cost_clean r
+  ON f.net_income IS NOT DISTINCT FROM r.net_income AND f.medicaid_charges IS NOT DISTINCT FROM r.medicaid_charges
+ AND f.stand_alone_chip_charges IS NOT DISTINCT FROM r.stand_alone_chip_charges"""
+
+MERGE_OCCUPATION_TO_DEMOGRAPHIC_SQL = f"""
+WITH {_WAGE_2022}, k AS (SELECT record_no, {_sql.OCCUPATION_KEY} FROM wage_clean)
+SELECT l.record_no, l.OccupationTitle, l.AreaName, l.AreaCode
+FROM k l LEFT JOIN k r
+  ON l.NAICS IS NOT DISTINCT FROM r.NAICS AND l.OccupationTitle IS NOT DISTINCT FROM r.OccupationTitle
+ AND l.AreaName IS NOT DISTINCT FROM r.AreaName AND l.AreaCode IS NOT DISTINCT FROM r.AreaCode"""
+
+TOP1_LATEST_DATE_SQL = f"""
+WITH {_sql.cost_clean_ctes('file_year = 2019')}, {_sql.dim_date_ctes()},
+staged AS (SELECT record_no, hospital_name, CAST(year({_sql.mdy_date('fiscal_year_begin_date')}) AS INTEGER) AS Year
+           FROM cost_clean),
+paired AS (SELECT s.hospital_name, d.DateID, s.record_no FROM staged s JOIN dim_date d ON s.Year = d.Year)
+SELECT hospital_name AS HospitalName, DateID, record_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY hospital_name ORDER BY DateID DESC, record_no) AS rn FROM paired)
+WHERE rn = 1"""

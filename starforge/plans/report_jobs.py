@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.plans import batches
+from starforge.plans import sql_parts as _sql
 from starforge.plans.dimension_jobs import scd2_hospital_history
 from starforge.plans.model import HOSPITAL
 from starforge.sources.feeds import read_cost_lines, read_wage_lines
@@ -155,3 +156,69 @@ def hospital_version_as_of(spark: SparkSession, data_dir: str, year: int = 2023)
         "record_no", "Provider_CCN", "begin_date", F.col("v.HospitalID").alias("HospitalID"),
         F.col("v.Hospital_Name").alias("Hospital_Name"))
 
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+
+_RESOLVED = f"""{_sql.cost_clean_ctes('true', per_year=True)},
+keyed AS (SELECT *, CAST(provider_ccn AS INTEGER) AS ccn,
+                 {_sql.mdy_date('fiscal_year_begin_date')} AS begin_date FROM cost_clean),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY ccn, begin_date
+                                        ORDER BY file_year DESC, record_no DESC) AS rn,
+                  count(*) OVER (PARTITION BY ccn, begin_date) AS reports
+           FROM keyed WHERE begin_date IS NOT NULL),
+resolved AS (SELECT * FROM ranked WHERE rn = 1)"""
+
+AMENDED_REPORT_RESOLUTION_SQL = f"""
+WITH {_RESOLVED}
+SELECT ccn AS Provider_CCN, begin_date, record_no, CAST(file_year AS INTEGER) AS file_year, reports FROM resolved"""
+
+_TREND = """trend AS (SELECT state_code, CAST(year(begin_date) AS INTEGER) AS fiscal_year,
+       count(DISTINCT ccn) AS hospitals, sum(total_revenue) AS total_revenue,
+       sum(total_costs) AS total_costs, sum(total_revenue) - sum(total_costs) AS profit,
+       median(profit_margin) AS median_profit_margin
+FROM resolved GROUP BY 1, 2)"""
+
+HOSPITAL_FINANCE_TREND_BY_STATE_SQL = f"""
+WITH {_RESOLVED}, {_TREND}
+SELECT * FROM trend"""
+
+TOP_HOSPITALS_BY_PROFIT_SQL = f"""
+WITH {_RESOLVED},
+p AS (SELECT state_code, CAST(year(begin_date) AS INTEGER) AS fiscal_year, ccn AS Provider_CCN, begin_date,
+             hospital_name, total_revenue - total_costs AS profit FROM resolved
+      WHERE total_revenue - total_costs IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY state_code, fiscal_year
+                                   ORDER BY profit DESC, Provider_CCN, begin_date) AS rank FROM p)
+SELECT state_code, fiscal_year, CAST(rank AS INTEGER) AS rank, Provider_CCN, hospital_name, profit
+FROM r WHERE rank <= 5"""
+
+COST_CHANGE_2019_TO_2021_SQL = f"""
+WITH {_RESOLVED},
+per AS (SELECT ccn AS Provider_CCN,
+               sum(total_costs) FILTER (WHERE year(begin_date) = 2019) AS costs_2019,
+               sum(total_costs) FILTER (WHERE year(begin_date) = 2021) AS costs_2021
+        FROM resolved GROUP BY 1)
+SELECT Provider_CCN, costs_2019, costs_2021,
+       CASE WHEN costs_2019 <> 0 THEN costs_2021 / costs_2019 - 1 END AS change
+FROM per WHERE costs_2019 IS NOT NULL AND costs_2021 IS NOT NULL"""
+
+_WAGE_ALL = _sql.wage_clean_ctes("true")
+
+WAGE_TREND_BY_OCCUPATION_SQL = f"""
+WITH {_WAGE_ALL},
+y AS (SELECT occ_title, CAST(file_year AS INTEGER) AS file_year, count(*) AS lines,
+             sum(tot_emp) AS employment, avg(a_median) AS mean_annual_median
+      FROM wage_clean GROUP BY 1, 2)
+SELECT a.occ_title, a.file_year, a.lines, a.employment, a.mean_annual_median,
+       CASE WHEN b.mean_annual_median <> 0 THEN a.mean_annual_median / b.mean_annual_median - 1 END
+         AS change_from_prior
+FROM y a LEFT JOIN y b ON b.occ_title = a.occ_title AND b.file_year = a.file_year - 1"""
+
+STATE_COST_AND_WAGE_BY_YEAR_SQL = f"""
+WITH {_RESOLVED}, {_TREND}, {_WAGE_ALL},
+w AS (SELECT prim_state, CAST(file_year AS INTEGER) AS file_year, count(*) AS wage_lines,
+             avg(h_median) AS mean_hourly_median FROM wage_clean GROUP BY 1, 2)
+SELECT t.state_code, t.fiscal_year AS year, t.hospitals, t.total_costs,
+       t.total_costs / t.hospitals AS cost_per_hospital, w.wage_lines, w.mean_hourly_median
+FROM trend t JOIN w ON w.prim_state = t.state_code AND w.file_year = t.fiscal_year"""
