@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.text import MISSING_TOKENS, WAGE_MARKERS, is_missing, null_markers
+from starforge.operators.quantiles import exact_median_columns
 
 
 def drop_incomplete(df: DataFrame, cols: list[str], tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
@@ -60,9 +61,9 @@ def column_medians(df: DataFrame, cols: list[str], by: list[str] | None = None)
     """Exact median of each column (nulls ignored; even counts average the middle pair).
 
     One row per group of ``by`` (one row overall without it), columns named as ``cols``.
+    Computed without gathering a group into one task (see ``operators.quantiles``).
     """
-    aggs = [F.median(c).alias(c) for c in cols]
-    return df.groupBy(*(by or [])).agg(*aggs)
+    return exact_median_columns(df, cols, by)
 
 
 def column_null_counts(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
@@ -81,7 +82,8 @@ def impute_medians(df: DataFrame, cols: list[str], by: list[str] | None = None)
         *(by or []), *[F.col(c).alias(f"_median_{c}") for c in cols]
     )
     if by:
-        joined = df.join(medians, by, "left")
+        # One row per group (per drop): small by construction, so broadcast.
+        joined = df.join(F.broadcast(medians), by, "left")
     else:
         joined = df.crossJoin(F.broadcast(medians))
     return joined.withColumns(

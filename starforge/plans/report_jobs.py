@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starforge.operators.quantiles import exact_medians
 from starforge.plans import batches
 from starforge.plans import sql_parts as _sql
 from starforge.plans.dimension_jobs import scd2_hospital_history
@@ -43,12 +44,22 @@ def amended_report_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def finance_by_state_year(resolved: DataFrame) -> DataFrame:
-    """Hospitals, revenue, costs, profit and exact median margin per state and fiscal year."""
-    return resolved.withColumn("fiscal_year", F.year("begin_date")).groupBy("state_code", "fiscal_year").agg(
+    """Hospitals, revenue, costs, profit and exact median margin per state and fiscal year.
+
+    The median is found without gathering a state's reports into one task, so the hot
+    state costs no more memory than any other.
+    """
+    keyed = resolved.withColumn("fiscal_year", F.year("begin_date"))
+    medians = exact_medians(keyed, ["profit_margin"], ["state_code", "fiscal_year"]).select(
+        "state_code", "fiscal_year", F.col("median").alias("median_profit_margin"))
+    sums = keyed.groupBy("state_code", "fiscal_year").agg(
         F.count_distinct("Provider_CCN").alias("hospitals"),
         F.sum("total_revenue").alias("total_revenue"),
         F.sum("total_costs").alias("total_costs"),
-        F.median("profit_margin").alias("median_profit_margin"),
+    )
+    on = [sums.state_code.eqNullSafe(medians.state_code), sums.fiscal_year.eqNullSafe(medians.fiscal_year)]
+    return sums.join(medians, on, "left").select(
+        sums.state_code, sums.fiscal_year, "hospitals", "total_revenue", "total_costs", "median_profit_margin",
     ).select("state_code", F.col("fiscal_year").cast("int"), F.col("hospitals").cast("long"),
              "total_revenue", "total_costs",
              (F.col("total_revenue") - F.col("total_costs")).alias("profit"), "median_profit_margin")
