@@ -1,8 +1,8 @@
 """The three fact tables, in two keyings.
 
-``coarse`` keys facts as the original warehouse did: dates by year, hospitals by name or
-by every version of a provider, places by state only. Shared names and states multiply
-rows by design. ``exact`` joins the current version of each dimension on its full natural
+``coarse`` keys facts loosely, as the warehouse's published fact tables are defined:
+dates by year, hospitals by name or by every version of a provider, places by state only.
+Shared names and states multiply rows by design. ``exact`` joins the current version of each dimension on its full natural
 key and yields one fact per staging row, -1 where nothing matches.
 
 Fan-out joins are reduced before they happen where the result allows: the dates of a
