@@ -6,11 +6,17 @@ catalog entry is then pointed at it (``ALTER TABLE ... SET LOCATION``). The swit
 commit: a job that dies mid-write leaves the previous version in place, and readers of
 the old version are never disturbed. It also cuts lineage between yearly loads.
 
+Each finished load step is appended to a log together with the location of every
+table at that moment. Opening a warehouse on an existing folder re-registers the tables
+at the locations of the last logged step, so a load stopped by a lost driver resumes in
+a new session from its last finished step; versions written after it are ignored.
+
 One writer per warehouse is assumed.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +25,7 @@ from pyspark.sql import types as T
 
 from starforge.plans.model import WAREHOUSE_DDL
 
-LOG_DDL = "batch_year int, step string"
+LOG_DDL = "batch_year int, step string, seq bigint, locations map<string,string>"
 
 
 class Warehouse:
@@ -34,6 +40,7 @@ class Warehouse:
         self.partitioned = dict(partitioned or {})
         self._schemas: dict[str, T.StructType] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
+        self._attach()
 
     # ---- catalog ------------------------------------------------------------------------
 
@@ -127,17 +134,39 @@ class Warehouse:
     # ---- load log ------------------------------------------------------------------------
 
     def log_step(self, batch_year: int, step: str) -> None:
-        """Record that ``step`` of a yearly load finished (appended, never rewritten)."""
-        row = self.spark.createDataFrame([(batch_year, step)], LOG_DDL)
+        """Record that ``step`` of a yearly load finished, with every table's location
+        (appended, never rewritten)."""
+        locations = {name: self.location(name) for name in self.ddl if self.exists(name)}
+        row = self.spark.createDataFrame([(batch_year, step, time.time_ns(), locations)], LOG_DDL)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/_load_log")
 
-    def finished_batches(self, step: str = "done") -> set[int]:
-        """Years whose load reached ``step``; the log is tiny (a row per year and step)."""
-        path = f"{self.root}/_load_log"
+    def _log(self) -> list:
+        """All log rows; the log is tiny (a row per year and step)."""
         try:
-            log = self.spark.read.schema(LOG_DDL).parquet(path)
-            return {r["batch_year"] for r in log.where(F.col("step") == step).collect()}
+            return self.spark.read.schema(LOG_DDL).parquet(f"{self.root}/_load_log").collect()
         except Exception as err:  # no log yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return set()
+                return []
             raise
+
+    def finished_batches(self, step: str = "done") -> set[int]:
+        """Years whose load reached ``step``."""
+        return {r["batch_year"] for r in self._log() if r["step"] == step}
+
+    def _attach(self) -> None:
+        rows = self._log()
+        if not rows:
+            return
+        last = max(rows, key=lambda r: r["seq"])
+        for name, location in (last["locations"] or {}).items():
+            if name not in self.ddl:
+                continue
+            if not self.exists(name):
+                part = f" PARTITIONED BY ({self.partitioned[name]})" if name in self.partitioned else ""
+                self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({self._full_ddl(name)}) USING parquet{part} "
+                               f"LOCATION '{location}'")
+                if part:
+                    self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
+            else:
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
+                self.spark.catalog.refreshTable(self.qualified(name))

@@ -108,6 +108,28 @@ def test_resume_after_stop_matches_uninterrupted_load(spark):
     assert hospital_versions == 3  # A, B, A
 
 
+def test_resume_in_a_new_session_after_a_lost_driver(spark):
+    cost, wage = feeds(spark)
+    straight = new_warehouse(spark)
+    run_yearly_load(straight, cost, wage, [2019, 2020])
+    first = new_warehouse(spark)
+
+    class Stop(Exception):
+        pass
+
+    def stop(step, year):
+        if (step, year) == ("staging", 2020):
+            raise Stop()
+
+    with pytest.raises(Stop):
+        run_yearly_load(first, cost, wage, [2019, 2020], on_step=stop)
+    reopened = Warehouse(spark, first.root)  # a new catalog database over the same folder
+    assert reopened.database != first.database
+    assert run_yearly_load(reopened, cost, wage, [2019, 2020]) == [2020]
+    for name in WAREHOUSE_TABLES:
+        assert same_multiset(straight.table(name), reopened.table(name)).first()["same"], name
+
+
 def test_repeating_the_last_drop_changes_nothing(spark):
     cost, wage = feeds(spark)
     wh = new_warehouse(spark)
