@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions import changed_columns as diff_columns
+from starforge.functions import parse_digits
 from starforge.operators.joins import small_side
 from starforge.operators.keys import continue_keys as number_above, max_key as largest_key
 from starforge.operators.scd import (
@@ -275,6 +276,39 @@ def load_dimensions(spark: SparkSession, data_dir: str, year: int = 2019) -> Dat
     return spark.createDataFrame(out, "dimension string, new_keys bigint, changed_keys bigint, rows bigint")
 
 
+
+def dimension_coverage_by_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and drop: cleaned lines, and how many find a current stored version of
+    their hospital, place or occupation key (coverage of the stored dimensions).
+
+    Each drop is cleaned on its own. Keys are reduced to distinct current keys first, so
+    each check is one join against a deduplicated key list.
+    """
+    cost = batches.clean_cost_lines(read_cost_lines(spark, data_dir), per_year=True).withColumn(
+        "Provider_CCN", parse_digits(F.col("provider_ccn"), "provider_ccn"))
+    hospitals = stored_dimension(spark, data_dir, HOSPITAL).where(F.col("IsCurrent") == F.lit(True)).select(
+        "Provider_CCN").distinct().withColumn("_h", F.lit(True))
+    places = stored_dimension(spark, data_dir, GEOGRAPHY).where(F.col("IsCurrent") == F.lit(True)).select(
+        F.col("State_Code").alias("state_code"), F.col("County").alias("county"),
+        F.col("City").alias("city")).distinct().withColumn("_g", F.lit(True))
+    cost_cov = cost.join(hospitals, "Provider_CCN", "left").join(places, ["state_code", "county", "city"], "left")
+    cost_out = cost_cov.groupBy("file_year").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("_h").alias("with_hospital"), F.count("_g").alias("with_place"),
+        F.lit(None).cast("long").alias("with_occupation"),
+    ).withColumn("feed", F.lit("cost"))
+    wage = batches.with_occupation_key(batches.clean_wage_lines(read_wage_lines(spark, data_dir)))
+    occ_keys = ["NAICS", "OccupationTitle", "AreaName", "AreaCode"]
+    occupations = stored_dimension(spark, data_dir, OCCUPATION).where(F.col("IsCurrent") == F.lit(True)).select(
+        *occ_keys).distinct().withColumn("_o", F.lit(True))
+    wage_out = wage.join(occupations, occ_keys, "left").groupBy("file_year").agg(
+        F.count(F.lit(1)).alias("lines"), F.lit(None).cast("long").alias("with_hospital"),
+        F.lit(None).cast("long").alias("with_place"), F.count("_o").alias("with_occupation"),
+    ).withColumn("feed", F.lit("wage"))
+    return cost_out.unionByName(wage_out).select(
+        "feed", F.col("file_year").cast("int"), "lines", "with_hospital", "with_place", "with_occupation")
+
+
 # ---- reference SQL (DuckDB) ----------------------------------------------------------------
 
 _PLACES_2019 = f"""{_sql.cost_clean_ctes('file_year = 2019')},
@@ -373,3 +407,19 @@ UNION ALL
 SELECT t, id, 'bad_range' FROM raw WHERE e <= s
 UNION ALL
 SELECT t, id, 'flag' FROM raw WHERE (c AND e <> DATE '9999-12-31') OR (NOT c AND e = DATE '9999-12-31')"""
+
+DIMENSION_COVERAGE_BY_DROP_SQL = f"""
+WITH {_sql.cost_clean_ctes('true', per_year=True)}, {_sql.wage_clean_ctes('true')},
+h AS (SELECT DISTINCT provider_ccn AS ccn FROM hospital_info WHERE is_current),
+g AS (SELECT DISTINCT state_code AS s, county AS c, city AS t FROM geographic_info WHERE is_current),
+o AS (SELECT DISTINCT naics, occupation_title, area_name, area_code FROM occupational_info WHERE is_current)
+SELECT 'cost' AS feed, CAST(x.file_year AS INTEGER) AS file_year, count(*) AS lines,
+       count(h.ccn) AS with_hospital, count(g.s) AS with_place, CAST(NULL AS BIGINT) AS with_occupation
+FROM cost_clean x LEFT JOIN h ON h.ccn = CAST(x.provider_ccn AS INTEGER)
+LEFT JOIN g ON g.s = x.state_code AND g.c = x.county AND g.t = x.city
+GROUP BY x.file_year
+UNION ALL
+SELECT 'wage', CAST(w.file_year AS INTEGER), count(*), NULL, NULL, count(o.naics)
+FROM wage_clean w LEFT JOIN o ON o.naics = CAST(w.naics AS INTEGER) AND o.occupation_title = w.occ_title
+  AND o.area_name = w.area_title AND o.area_code = w.prim_state
+GROUP BY w.file_year"""

@@ -54,6 +54,7 @@ CASES = {
     "current_dimension_snapshot": (dj.current_dimension_snapshot, dj.CURRENT_DIMENSION_SNAPSHOT_SQL),
     "changed_columns": (dj.changed_columns, dj.CHANGED_COLUMNS_SQL),
     "dimension_integrity_violations": (dj.dimension_integrity_violations, dj.DIMENSION_INTEGRITY_VIOLATIONS_SQL),
+    "dimension_coverage_by_drop": (dj.dimension_coverage_by_drop, dj.DIMENSION_COVERAGE_BY_DROP_SQL),
     "amended_report_resolution": (rj.amended_report_resolution, rj.AMENDED_REPORT_RESOLUTION_SQL),
     "hospital_finance_trend_by_state": (rj.hospital_finance_trend_by_state, rj.HOSPITAL_FINANCE_TREND_BY_STATE_SQL),
     "top_hospitals_by_profit": (rj.top_hospitals_by_profit, rj.TOP_HOSPITALS_BY_PROFIT_SQL),
