@@ -56,13 +56,14 @@ def finance_by_state_year(resolved: DataFrame) -> DataFrame:
         F.count_distinct("Provider_CCN").alias("hospitals"),
         F.sum("total_revenue").alias("total_revenue"),
         F.sum("total_costs").alias("total_costs"),
+        F.sum(F.col("total_revenue") - F.col("total_costs")).alias("profit"),
     )
     on = [sums.state_code.eqNullSafe(medians.state_code), sums.fiscal_year.eqNullSafe(medians.fiscal_year)]
     return sums.join(medians, on, "left").select(
-        sums.state_code, sums.fiscal_year, "hospitals", "total_revenue", "total_costs", "median_profit_margin",
-    ).select("state_code", F.col("fiscal_year").cast("int"), F.col("hospitals").cast("long"),
-             "total_revenue", "total_costs",
-             (F.col("total_revenue") - F.col("total_costs")).alias("profit"), "median_profit_margin")
+        sums.state_code, sums.fiscal_year.cast("int").alias("fiscal_year"),
+        sums.hospitals.cast("long").alias("hospitals"), sums.total_revenue, sums.total_costs, sums.profit,
+        medians.median_profit_margin,
+    )
 
 
 def hospital_finance_trend_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +187,7 @@ SELECT ccn AS Provider_CCN, begin_date, record_no, CAST(file_year AS INTEGER) AS
 
 _TREND = """trend AS (SELECT state_code, CAST(year(begin_date) AS INTEGER) AS fiscal_year,
        count(DISTINCT ccn) AS hospitals, sum(total_revenue) AS total_revenue,
-       sum(total_costs) AS total_costs, sum(total_revenue) - sum(total_costs) AS profit,
+       sum(total_costs) AS total_costs, sum(total_revenue - total_costs) AS profit,
        median(profit_margin) AS median_profit_margin
 FROM resolved GROUP BY 1, 2)"""
 

@@ -39,6 +39,7 @@ class Warehouse:
         self.ddl = dict(ddl or WAREHOUSE_DDL)
         self.partitioned = dict(partitioned or {})
         self._schemas: dict[str, T.StructType] = {}
+        self._locations: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
         self._attach()
 
@@ -96,6 +97,7 @@ class Warehouse:
             "errorifexists").parquet(location)
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(self.qualified(name))
+        self._locations[name] = location
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add the rows of ``df`` to the table's current version."""
@@ -107,8 +109,10 @@ class Warehouse:
 
     def location(self, name: str) -> str:
         """Folder of the table's current version."""
-        return self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where(
-            "col_name = 'Location'").first()["data_type"]
+        if name not in self._locations:
+            self._locations[name] = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where(
+                "col_name = 'Location'").first()["data_type"]
+        return self._locations[name]
 
     def truncate(self, name: str) -> None:
         """Empty a table, keeping its schema."""
@@ -170,3 +174,4 @@ class Warehouse:
             else:
                 self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
                 self.spark.catalog.refreshTable(self.qualified(name))
+            self._locations[name] = location
