@@ -10,6 +10,7 @@ dimensions is harmless: no key differs from its current version the second time.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,49 +35,72 @@ def year_end(year: int) -> str:
     return f"{year}-12-31"
 
 
+def in_parallel(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent table builds at once from driver threads (Spark schedules the jobs
+    of several threads side by side); the first failure is raised after all finish."""
+    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+    return {name: future.result() for name, future in futures.items()}
+
+
 def load_dimensions(wh: Warehouse, model, as_of: str) -> dict[str, DataFrame]:
     """Merge one drop's four dimensions into the stored ones and write them.
 
     Returns the change report of each dimension (batch keys as new, matched or updated).
     """
     wh.ensure_tables([HOSPITAL.name, GEOGRAPHY.name, OCCUPATION.name, DATES.name])
-    reports = {}
     batches = {
         HOSPITAL.name: (HOSPITAL, model.hospitals),
         GEOGRAPHY.name: (GEOGRAPHY, model.places),
         OCCUPATION.name: (OCCUPATION, occupation_batch(model.clean_wage)),
     }
-    for name, (spec, batch) in batches.items():
-        merged, report = scd2_merge(wh.table(name), batch, spec, as_of)
-        wh.replace(name, merged)
-        reports[name] = report
-    merged, report = scd1_merge(wh.table(DATES.name), model.dates, DATES)
-    wh.replace(DATES.name, merged)
-    reports[DATES.name] = report
+
+    def versioned(name, spec, batch):
+        def run():
+            merged, report = scd2_merge(wh.table(name), batch, spec, as_of)
+            wh.replace(name, merged)
+            return report
+        return run
+
+    def dates():
+        merged, report = scd1_merge(wh.table(DATES.name), model.dates, DATES)
+        wh.replace(DATES.name, merged)
+        return report
+
+    tasks = {name: versioned(name, spec, batch) for name, (spec, batch) in batches.items()}
+    tasks[DATES.name] = dates
+    reports = in_parallel(tasks)
     return reports
 
 
 def load_staging(wh: Warehouse, model) -> None:
     """Replace the three staging tables with the drop's staging rows."""
-    wh.replace("FinancialMeasurementStaging", model.stage_financial)
-    wh.replace("DemographicMeasurementStaging", model.stage_demographic)
-    wh.replace("HealthCareCostStaging", model.stage_health_care_cost)
+    in_parallel({
+        "FinancialMeasurementStaging": lambda: wh.replace("FinancialMeasurementStaging", model.stage_financial),
+        "DemographicMeasurementStaging": lambda: wh.replace("DemographicMeasurementStaging", model.stage_demographic),
+        "HealthCareCostStaging": lambda: wh.replace("HealthCareCostStaging", model.stage_health_care_cost),
+    })
 
 
-def coarse_facts(wh: Warehouse) -> dict[str, DataFrame]:
-    """The three coarse facts from the stored staging tables and dimensions."""
-    hospitals, places = wh.table("HospitalInfo"), wh.table("GeographicInfo")
-    dates, occupations = wh.table("DateDimension"), wh.table("OccupationalInfo")
+def coarse_fact_plans(wh: Warehouse) -> dict[str, Callable[[], DataFrame]]:
+    """Builders of the three coarse facts from the stored staging tables and dimensions."""
     return {
-        "FinancialMeasurement": facts.fact_financial_coarse(
-            wh.table("FinancialMeasurementStaging"), dates, hospitals, places),
-        "DemographicMeasurement": facts.fact_demographic_coarse(
-            wh.table("DemographicMeasurementStaging"), occupations, dates),
-        "HealthCareCost": facts.fact_health_care_cost_coarse(
-            wh.table("HealthCareCostStaging"), hospitals, places, dates),
+        "FinancialMeasurement": lambda: facts.fact_financial_coarse(
+            wh.table("FinancialMeasurementStaging"), wh.table("DateDimension"), wh.table("HospitalInfo"),
+            wh.table("GeographicInfo")),
+        "DemographicMeasurement": lambda: facts.fact_demographic_coarse(
+            wh.table("DemographicMeasurementStaging"), wh.table("OccupationalInfo"), wh.table("DateDimension")),
+        "HealthCareCost": lambda: facts.fact_health_care_cost_coarse(
+            wh.table("HealthCareCostStaging"), wh.table("HospitalInfo"), wh.table("GeographicInfo"),
+            wh.table("DateDimension")),
     }
 
 
+def coarse_facts(wh: Warehouse) -> dict[str, DataFrame]:
+    """The three coarse facts from the stored staging tables and dimensions."""
+    return {name: plan() for name, plan in coarse_fact_plans(wh).items()}
+
+
 def build_fact_tables(wh: Warehouse, batch_year: int | None = None) -> None:
     """Empty and rebuild the three fact tables (each a new version, switched in).
 
@@ -85,16 +109,22 @@ def build_fact_tables(wh: Warehouse, batch_year: int | None = None) -> None:
     partitions (a one-row aggregate, added as a broadcast constant).
     """
     wh.ensure_tables(FACT_TABLES)
-    for name, df in coarse_facts(wh).items():
-        if name in wh.partitioned and batch_year is not None:
-            part = wh.partitioned[name]
-            others = wh.table(name).where(F.col(part) != batch_year).agg(
-                F.coalesce(F.max("ID"), F.lit(0)).alias("_offset"))
-            shifted = df.crossJoin(F.broadcast(others)).withColumn(
-                "ID", F.col("ID") + F.col("_offset")).drop("_offset").withColumn(part, F.lit(batch_year))
-            wh.replace_partition(name, shifted)
-        else:
-            wh.replace(name, df)
+
+    def build(name, plan):
+        def run():
+            df = plan()
+            if name in wh.partitioned and batch_year is not None:
+                part = wh.partitioned[name]
+                others = wh.table(name).where(F.col(part) != batch_year).agg(
+                    F.coalesce(F.max("ID"), F.lit(0)).alias("_offset"))
+                shifted = df.crossJoin(F.broadcast(others)).withColumn(
+                    "ID", F.col("ID") + F.col("_offset")).drop("_offset").withColumn(part, F.lit(batch_year))
+                wh.replace_partition(name, shifted)
+            else:
+                wh.replace(name, df)
+        return run
+
+    in_parallel({name: build(name, plan) for name, plan in coarse_fact_plans(wh).items()})
 
 
 def load_batch(wh: Warehouse, cost_lines: DataFrame, wage_lines: DataFrame, year: int,
@@ -152,5 +182,6 @@ def table_counts(wh: Warehouse, names: list[str] | None = None) -> DataFrame:
     return counts
 
 
-__all__ = ["STAGING_TABLES", "build_fact_tables", "coarse_facts", "load_batch", "load_dimensions",
+__all__ = ["STAGING_TABLES", "build_fact_tables", "coarse_fact_plans", "coarse_facts", "in_parallel",
+           "load_batch", "load_dimensions",
            "load_staging", "run_yearly_load", "table_counts", "year_end"]
