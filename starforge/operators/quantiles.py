@@ -1,4 +1,4 @@
-"""Exact medians that never gather a group into one task.
+"""Exact medians and quantiles that never gather a group into one task.
 
 ``median`` in Spark keeps, per group, one buffer entry per distinct value inside a single
 task, so one hot group must fit in memory. Here the values are first reduced to
@@ -25,9 +25,13 @@ def long_values(df: DataFrame, cols: list[str], by: list[str]) -> DataFrame:
         F.col("value").isNotNull())
 
 
-def exact_medians(df: DataFrame, cols: list[str], by: list[str] | None = None,
-                  partitions: int | None = None) -> DataFrame:
-    """One row per group of ``by`` and column: (by..., column, median, n)."""
+def exact_quantiles(df: DataFrame, cols: list[str], by: list[str] | None = None,
+                    fractions: tuple[float, ...] = (0.5,), partitions: int | None = None) -> DataFrame:
+    """One row per group of ``by``, column and fraction: (by..., column, fraction, value, n).
+
+    A fraction ``p`` of ``n`` values sits at 0-based position ``p * (n - 1)``; between two
+    neighbouring values it is interpolated linearly, as Spark's ``percentile`` does.
+    """
     by = list(by or [])
     spark = df.sparkSession
     keys = [*by, "column"]
@@ -42,29 +46,47 @@ def exact_medians(df: DataFrame, cols: list[str], by: list[str] | None = None,
     ahead = Window.partitionBy(*[F.col(k) for k in keys]).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*[F.col(k) for k in keys])
+    position = F.col("fraction") * (F.col("_total") - 1)
     slices = slices.select(
         "_part", *keys, "_slice_n",
         F.coalesce(F.sum("_slice_n").over(ahead), F.lit(0)).alias("_before"),
         F.sum("_slice_n").over(whole).alias("_total"),
-    ).withColumns({
-        "_lo": F.floor((F.col("_total") + 1) / 2).cast("long"),
-        "_hi": (F.floor(F.col("_total") / 2) + 1).cast("long"),
+    ).withColumn("fraction", F.explode(F.array(*[F.lit(float(f)) for f in fractions]))).withColumns({
+        "_lo": (F.floor(position) + 1).cast("long"),
+        "_hi": (F.ceil(position) + 1).cast("long"),
+        "_weight": position - F.floor(position),
     })
     in_slice = (F.col("_lo").between(F.col("_before") + 1, F.col("_before") + F.col("_slice_n"))
                 | F.col("_hi").between(F.col("_before") + 1, F.col("_before") + F.col("_slice_n")))
-    # At most two slices per group and column are opened, each a bounded range of values;
-    # their list has at most two rows per group and column, so it is broadcast.
-    wanted = F.broadcast(slices.where(in_slice))
-    opened = ranged.join(wanted, ["_part", *keys])
-    running = Window.partitionBy("_part", *keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    # At most two slices per group, column and fraction are opened, each a bounded range of
+    # values; their list has at most two rows per group, column and fraction, so it is broadcast.
+    renamed = {k: f"_key{i}" for i, k in enumerate(keys)}
+    wanted = F.broadcast(slices.where(in_slice).withColumnsRenamed(renamed))
+    # Group keys may be null; a null group is a group like any other.
+    opened = ranged.join(wanted, [ranged["_part"] == wanted["_part"]]
+                         + [ranged[k].eqNullSafe(wanted[v]) for k, v in renamed.items()]).drop(
+        wanted["_part"], *renamed.values())
+    running = Window.partitionBy("_part", *keys, "fraction").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, 0)
     cum = opened.withColumn("_end", F.col("_before") + F.sum("n").over(running)).withColumn(
         "_start", F.col("_end") - F.col("n") + 1)
     picks = cum.where(F.col("_lo").between(F.col("_start"), F.col("_end"))
                       | F.col("_hi").between(F.col("_start"), F.col("_end")))
     lo_val = F.max(F.when(F.col("_lo").between(F.col("_start"), F.col("_end")), F.col("value")))
     hi_val = F.max(F.when(F.col("_hi").between(F.col("_start"), F.col("_end")), F.col("value")))
-    return picks.groupBy(*keys).agg(lo_val.alias("_lo_v"), hi_val.alias("_hi_v"), F.first("_total").alias("n")).select(
-        *keys, (F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * F.lit(0.5)).alias("median"), "n")
+    return picks.groupBy(*keys, "fraction").agg(
+        lo_val.alias("_lo_v"), hi_val.alias("_hi_v"), F.first("_weight").alias("_w"),
+        F.first("_total").alias("n"),
+    ).select(*keys, "fraction",
+             (F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * F.col("_w")).alias("value"), "n")
+
+
+def exact_medians(df: DataFrame, cols: list[str], by: list[str] | None = None,
+                  partitions: int | None = None) -> DataFrame:
+    """One row per group of ``by`` and column: (by..., column, median, n)."""
+    by = list(by or [])
+    return exact_quantiles(df, cols, by, (0.5,), partitions).select(
+        *by, "column", F.col("value").alias("median"), "n")
 
 
 def exact_median_columns(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:

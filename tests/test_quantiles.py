@@ -1,4 +1,4 @@
-"""Exact distributed medians against Spark's own median and a brute force."""
+"""Exact distributed medians and quantiles against Spark's own and a brute force."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starforge.operators.quantiles import exact_median_columns, exact_medians
+from starforge.operators.quantiles import exact_median_columns, exact_medians, exact_quantiles
 
 
 def brute(values):
@@ -41,3 +41,31 @@ def test_without_groups(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, None), (10.0, 5.0)], "a double, b double")
     row = exact_median_columns(df, ["a", "b"]).first()
     assert (row["a"], row["b"]) == (2.0, 5.0)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(-20, 20))), max_size=80))
+def test_quantiles_equal_spark_percentile(spark, rows):
+    df = spark.createDataFrame([(g, None if v is None else float(v)) for g, v in rows], "g int, v double")
+    ours = {(r["g"], r["fraction"]): r["value"]
+            for r in exact_quantiles(df, ["v"], ["g"], (0.25, 0.75), partitions=3).collect()}
+    theirs = {}
+    for r in df.groupBy("g").agg(F.percentile("v", F.array(F.lit(0.25), F.lit(0.75))).alias("q")).collect():
+        if r["q"] is not None:
+            theirs[(r["g"], 0.25)], theirs[(r["g"], 0.75)] = r["q"]
+    assert ours.keys() == theirs.keys()
+    for key, value in theirs.items():
+        assert abs(ours[key] - value) <= 1e-9 * max(1.0, abs(value))
+
+
+def test_quantiles_of_hot_group_match_brute_force(spark):
+    rows = [("hot", float((i * 37) % 1001)) for i in range(5000)] + [("one", 7.0), (None, 1.0), (None, 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r["g"], r["fraction"]): r["value"]
+           for r in exact_quantiles(df, ["v"], ["g"], (0.1, 0.25, 0.75), partitions=9).collect()}
+    for g in ("hot", "one", None):
+        vals = sorted(v for k, v in rows if k == g)
+        for p in (0.1, 0.25, 0.75):
+            pos = p * (len(vals) - 1)
+            lo, hi = vals[int(pos // 1)], vals[min(int(pos // 1) + 1, len(vals) - 1)]
+            assert abs(got[(g, p)] - (lo + (hi - lo) * (pos - pos // 1))) < 1e-9
