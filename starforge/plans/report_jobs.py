@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.operators.quantiles import exact_medians
+from starforge.operators.quantiles import exact_medians, exact_quantiles
 from starforge.plans import batches
 from starforge.plans import sql_parts as _sql
 from starforge.plans.dimension_jobs import scd2_hospital_history
@@ -102,6 +102,34 @@ def state_cost_and_wage_by_year(spark: SparkSession, data_dir: str) -> DataFrame
                          F.col("wage_lines").cast("long"), "mean_hourly_median")
 
 
+def wage_gap_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and drop year: the 25th and 75th percentile of the occupations' annual
+    median wage, their spread, and hospital costs per hospital of the same state and year.
+
+    The percentiles are exact and interpolated like Spark's ``percentile``; they are found
+    by range partitioning, so a state holding most of the lines is split over many tasks.
+    States with wages but no hospital report keep their row with empty hospital columns.
+    """
+    wages = _clean_wages_all_years(spark, data_dir)
+    lines = wages.groupBy("prim_state", "file_year").agg(F.count(F.lit(1)).alias("wage_lines"))
+    quartiles = exact_quantiles(wages, ["a_median"], ["prim_state", "file_year"], (0.25, 0.75)).groupBy(
+        F.col("prim_state").alias("_state"), F.col("file_year").alias("_year")).agg(
+        F.max(F.when(F.col("fraction") == 0.25, F.col("value"))).alias("p25_annual_median"),
+        F.max(F.when(F.col("fraction") == 0.75, F.col("value"))).alias("p75_annual_median"))
+    wage_side = lines.join(quartiles, F.col("prim_state").eqNullSafe(F.col("_state"))
+                           & F.col("file_year").eqNullSafe(F.col("_year")), "left")
+    hospital = _resolved(spark, data_dir).groupBy(
+        F.col("state_code"), F.year("begin_date").alias("fiscal_year")).agg(
+        F.count_distinct("Provider_CCN").alias("hospitals"), F.sum("total_costs").alias("total_costs"))
+    joined = wage_side.join(hospital, (F.col("state_code") == F.col("prim_state"))
+                            & (F.col("fiscal_year") == F.col("file_year")), "left")
+    return joined.select(
+        F.col("prim_state").alias("state_code"), F.col("file_year").cast("int").alias("year"),
+        F.col("wage_lines").cast("long"), "p25_annual_median", "p75_annual_median",
+        (F.col("p75_annual_median") - F.col("p25_annual_median")).alias("annual_wage_spread"),
+        F.col("hospitals").cast("long"), (F.col("total_costs") / F.col("hospitals")).alias("cost_per_hospital"))
+
+
 def top_hospitals_by_profit(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most profitable reports per state and fiscal year.
 
@@ -234,3 +262,15 @@ w AS (SELECT prim_state, CAST(file_year AS INTEGER) AS file_year, count(*) AS wa
 SELECT t.state_code, t.fiscal_year AS year, t.hospitals, t.total_costs,
        t.total_costs / t.hospitals AS cost_per_hospital, w.wage_lines, w.mean_hourly_median
 FROM trend t JOIN w ON w.prim_state = t.state_code AND w.file_year = t.fiscal_year"""
+
+WAGE_GAP_BY_STATE_SQL = f"""
+WITH {_RESOLVED}, {_WAGE_ALL},
+w AS (SELECT prim_state, CAST(file_year AS INTEGER) AS year, count(*) AS wage_lines,
+             quantile_cont(a_median, 0.25) AS p25, quantile_cont(a_median, 0.75) AS p75
+      FROM wage_clean GROUP BY 1, 2),
+h AS (SELECT state_code, CAST(year(begin_date) AS INTEGER) AS fiscal_year, count(DISTINCT ccn) AS hospitals,
+             sum(total_costs) AS total_costs FROM resolved GROUP BY 1, 2)
+SELECT w.prim_state AS state_code, w.year, w.wage_lines, w.p25 AS p25_annual_median,
+       w.p75 AS p75_annual_median, w.p75 - w.p25 AS annual_wage_spread, h.hospitals,
+       h.total_costs / h.hospitals AS cost_per_hospital
+FROM w LEFT JOIN h ON h.state_code = w.prim_state AND h.fiscal_year = w.year"""

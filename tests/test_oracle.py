@@ -61,6 +61,7 @@ CASES = {
     "cost_change_2019_to_2021": (rj.cost_change_2019_to_2021, rj.COST_CHANGE_2019_TO_2021_SQL),
     "wage_trend_by_occupation": (rj.wage_trend_by_occupation, rj.WAGE_TREND_BY_OCCUPATION_SQL),
     "state_cost_and_wage_by_year": (rj.state_cost_and_wage_by_year, rj.STATE_COST_AND_WAGE_BY_YEAR_SQL),
+    "wage_gap_by_state": (rj.wage_gap_by_state, rj.WAGE_GAP_BY_STATE_SQL),
 }
 
 
