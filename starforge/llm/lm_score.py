@@ -182,15 +182,17 @@ def score_documents(docs: DataFrame, spec: str) -> DataFrame:
             common = ids[ids != unknown]
             known.append(len(common) + (model.ends > 0))
             counted.append(head_log[common].sum() + np.log10(model.ends + SMOOTHING))
-            tails.append([{"word": w, "n": n} for w, n in Counter(rare).items()])
+            tails.append(Counter(rare))
         lengths, every = np.array([*map(len, classes)]), np.concatenate(classes)
         context = score_sequences(model.attention, every, lengths) / np.log(10)
         inside = np.add.reduceat(model.log_class[every], np.cumsum(lengths) - lengths)
-        word = pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))
+        rare_words = pa.StructArray.from_arrays([pa.array([w for t in tails for w in t], pa.binary()),
+                                                 pa.array([n for t in tails for n in t.values()], pa.int64())], ["word", "n"])
+        ends = pa.array(np.cumsum([0, *map(len, tails)]).astype(np.int32))
         yield pa.record_batch({
             "row": pa.array(np.random.default_rng().integers(0, 1 << 63, len(lengths))), "doc_id": batch.column("doc_id"),
             "n_tokens": pa.array(lengths), "known": pa.array(known, pa.int64()), "counted": pa.array(counted, pa.float64()),
-            "context": pa.array(context - inside), "tail": pa.array(tails, word)})
+            "context": pa.array(context - inside), "tail": pa.ListArray.from_arrays(ends, rare_words)})
 
     # The row number is random but written before it is used, so a lost task cannot change it.
     scored = staged(map_batches(texts, score, "row long, doc_id long, n_tokens long, known long, counted double, "

@@ -28,7 +28,7 @@ from starforge.llm.words import BASE, powers_to
 
 POSITION_BITS = 24
 FIRST_ID = -(1 << 63)
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 
 
 @dataclass
@@ -167,15 +167,31 @@ def shared_anchors(texts: DataFrame, rule: Rule, buckets: int) -> DataFrame:
             known = known.copy()
             known[order] = np.repeat(np.logical_or.reduceat(known[order], start) | (size > 1), size)
         found = np.flatnonzero(known)
-        found = found[np.argsort(key[found], kind="stable")]
-        present, start = np.unique(key[found], return_index=True)
-        ends = pa.array(np.append(start, len(found)).astype(np.int32))
-        return pa.table({"row_key": pa.array(present), "grams": pa.ListArray.from_arrays(ends, pa.array(gram[found]))})
+        home = key[found].astype(np.uint64) % np.uint64(buckets)
+        return pa.Table.from_batches([in_buckets(home, {"row_key": pa.array(key[found]), "gram": pa.array(gram[found])})])
+
+    def collect(table: pa.Table) -> pa.Table:
+        key, gram = numbers(table, "row_key"), numbers(table, "gram")
+        order = np.argsort(key, kind="stable")
+        present, start = np.unique(key[order], return_index=True)
+        ends = pa.array(np.append(start, len(order)).astype(np.int32))
+        return pa.table({"row_key": pa.array(present), "grams": pa.ListArray.from_arrays(ends, pa.array(gram[order]))})
 
     asked = map_batches(texts.select("row_key", "text"), ask,
                         "bucket int, row_key array<long>, gram array<long>, known array<boolean>, asks array<boolean>")
-    answers = asked.groupBy("bucket").applyInArrow(answer, "row_key long, grams array<long>")
-    return answers.groupBy("row_key").agg(F.flatten(F.collect_list("grams")).alias("grams"))
+    answers = asked.groupBy("bucket").applyInArrow(answer, "bucket int, row_key array<long>, gram array<long>")
+    return answers.groupBy("bucket").applyInArrow(collect, "row_key long, grams array<long>")
+
+
+def seen_before(passages: list[bytes], doc: np.ndarray, key: np.ndarray, start: np.ndarray, within: bool,
+                earliest: dict[bytes, tuple[int, int, int]]) -> np.ndarray:
+    """Which passages, given in order, wholly equal an earlier one that counts. Only the rest
+    need a comparison window by window."""
+    done = np.zeros(len(passages), bool)
+    for i, (passage, place) in enumerate(zip(passages, zip(doc.tolist(), key.tolist(), start.tolist()))):
+        first = earliest.setdefault(passage, place)
+        done[i] = first != place if within else first[0] != place[0]
+    return done
 
 
 def earlier_windows(texts: DataFrame, anchors: DataFrame, rule: Rule, buckets: int) -> DataFrame:
@@ -183,8 +199,10 @@ def earlier_windows(texts: DataFrame, anchors: DataFrame, rule: Rule, buckets: i
     width = rule.window
 
     def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        batch = batch.sort_by([("doc_id", "ascending"), ("row_key", "ascending")])
         keys, ids, wanted = batch.column("row_key").to_numpy(), batch.column("doc_id").to_numpy(), batch.column("grams")
-        for first, data, offsets in text_blocks(batch.column("text"), 4 << 20):
+        earliest: dict[bytes, tuple[int, int, int]] = {}
+        for first, data, offsets in text_blocks(batch.column("text")):
             symbols = rule.symbols(data, offsets)
             start, last, gram = anchor_runs(symbols, rule)
             text = symbols.text[start] + first
@@ -197,31 +215,26 @@ def earlier_windows(texts: DataFrame, anchors: DataFrame, rule: Rule, buckets: i
                 continue
             begins = np.searchsorted(symbols.text, text - first)
             passages = [symbols.raw[a:b + width].tobytes() for a, b in zip(start.tolist(), last.tolist())]
-            # Of equal passages in the batch only the earliest is compared with other batches.
-            order = np.lexsort((start, keys[text], ids[text]))
-            earliest: dict[bytes, int] = {}
-            done = np.zeros(len(start), bool)
-            for i in order.tolist():
-                before = earliest.setdefault(passages[i], i)
-                if before != i:
-                    same_doc = ids[text[before]] == ids[text[i]]
-                    same_place = keys[text[before]] == keys[text[i]] and start[before] - begins[before] == start[i] - begins[i]
-                    done[i] = (rule.within and not same_place) or not same_doc
+            done = seen_before(passages, ids[text], keys[text], start - begins, rule.within, earliest)
             key = keys[text]
             bucket = np.where(done, key.astype(np.uint64) % np.uint64(buckets), gram % np.uint64(buckets))
             yield in_buckets(bucket, {
-                "row_key": pa.array(key), "doc_id": pa.array(ids[text]), "start": pa.array(start - begins),
-                "windows": pa.array(last - start + 1), "gram": pa.array(gram.view(np.int64)), "done": pa.array(done),
+                "row_key": pa.array(key), "doc_id": pa.array(ids[text]), "start": pa.array((start - begins).astype(np.int32)),
+                "windows": pa.array((last - start + 1).astype(np.int32)), "gram": pa.array(gram.view(np.int64)), "done": pa.array(done),
                 "passage": pa.array([b"" if d else p for p, d in zip(passages, done.tolist())], pa.binary())})
 
     def settle(table: pa.Table) -> pa.Table:
         key, doc, start, windows, gram, done = (numbers(table, c) for c in ("row_key", "doc_id", "start", "windows", "gram", "done"))
+        start, windows, done = start.astype(np.int64), windows.astype(np.int64), done.copy()
         open_runs = np.flatnonzero(~done)
         open_runs = open_runs[np.lexsort((start[open_runs], key[open_runs], doc[open_runs]))]
-        same = (np.diff(key[open_runs]) == 0) & (np.diff(start[open_runs]) == 0)
-        repeated_row = np.concatenate([[False], same])[:len(open_runs)]
-        open_runs = open_runs[~repeated_row]
-        raw = b"".join(flat(table, "passage").take(pa.array(open_runs)).to_pylist())
+        passages = flat(table, "passage").take(pa.array(open_runs)).to_pylist()
+        done[open_runs] = seen_before(passages, doc[open_runs], key[open_runs], start[open_runs], rule.within, {})
+        # Windows can only equal those of another passage with the same anchor.
+        _, group, size = np.unique(gram[open_runs], return_inverse=True, return_counts=True)
+        use = ~done[open_runs] & (size[group] > 1)
+        raw = b"".join([p for p, u in zip(passages, use.tolist()) if u])
+        open_runs = open_runs[use]
         raw = np.frombuffer(raw, rule.symbols(np.zeros(0, np.uint8), np.zeros(1, np.int64)).raw.dtype)
         offsets = np.concatenate([[0], np.cumsum(windows[open_runs] + width - 1)])
         passages = Passages(width, doc[open_runs], gram[open_runs], raw, offsets)
@@ -236,7 +249,7 @@ def earlier_windows(texts: DataFrame, anchors: DataFrame, rule: Rule, buckets: i
                          "start": pa.array(np.concatenate([start[whole], at[new]])),
                          "end": pa.array(np.concatenate([start[whole] + windows[whole], at[last] + 1]) + width - 1)})
 
-    schema = ("bucket int, row_key array<long>, doc_id array<long>, start array<long>, windows array<long>, "
+    schema = ("bucket int, row_key array<long>, doc_id array<long>, start array<int>, windows array<int>, "
               "gram array<long>, done array<boolean>, passage array<binary>")
     sent = map_batches(texts.join(anchors, "row_key"), send, schema)
     return sent.groupBy("bucket").applyInArrow(settle, "row_key long, start long, end long")

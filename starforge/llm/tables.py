@@ -14,6 +14,7 @@ from starforge.session import new_run_folder, shared_root
 
 FILE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BLOCK_BYTES = 1 << 20
+BATCH_ROWS = 2000
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,11 +74,11 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
 
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
                 schema: str | StructType) -> DataFrame:
-    """``mapInArrow`` for a function of one record batch."""
+    """``mapInArrow`` for a function of one record batch of at most ``BATCH_ROWS`` rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield from work(batch)
+            for at in range(0, batch.num_rows, BATCH_ROWS):
+                yield from work(batch.slice(at, BATCH_ROWS))
     return df.mapInArrow(run, schema)
 
 
