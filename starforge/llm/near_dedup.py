@@ -16,10 +16,10 @@ from starforge.llm.words import LOWER, gram_hashes, mix, word_bounds, word_hashe
 SHINGLE = 5
 #: Two documents are linked from this percentage of shared shingles on.
 PERCENT = 75
-#: Each of the two collections has so many pieces of two minhashes. A table's key is a pair
-#: of pieces, one from each, so 24 pieces serve 144 tables of four minhashes. Documents of
-#: similarity s share no table with a chance below 2 * (1 - s**2) ** 12: 1 in 10,000 at 0.75.
-PIECES, PIECE_HASHES = 12, 2
+#: Each of the two collections has so many pieces of three minhashes. A table's key is a pair
+#: of pieces, one from each, so 40 pieces serve 400 tables of six minhashes. Documents of
+#: similarity s share no table with a chance below 2 * (1 - s**3) ** 20: 4 in 100,000 at 0.75.
+PIECES, PIECE_HASHES = 20, 3
 SEEDS = mix(np.arange(1, 2 * PIECES * PIECE_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -176,7 +176,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     a, b = joined.toDF("a", "component_a"), joined.toDF("b", "component_b")
     rest = pairs.join(likeliest, ["a", "b"], "left_anti").join(a, "a", "left").join(b, "b", "left")
     rest = rest.where("coalesce(component_a, a) != coalesce(component_b, b)").select("a", "b")
-    # At 75 % similarity 13 or 14 of 24 pieces agree; fewer than 4 do once in 100,000 pairs.
+    # At 75 % similarity 17 of 40 pieces agree on average; fewer than 4 do once in 100,000 pairs.
     pieces = nodes.select("node", "pieces")
     rest = rest.join(pieces.toDF("a", "pieces_a"), "a").join(pieces.toDF("b", "pieces_b"), "b").where(
         "size(filter(zip_with(pieces_a, pieces_b, (x, y) -> x = y), same -> same)) >= 4")
