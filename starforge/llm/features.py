@@ -99,9 +99,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, learn_from: Column, most
     return id_and_text(docs).join(F.broadcast(chosen), "doc_id")
 
 
-def sample_features(sample: DataFrame, label_columns: list[str], prefixes: bool) -> dict[str, np.ndarray | list]:
+def sample_features(sample: DataFrame, label_columns: list[str], prefixes: bool) -> dict[str, np.ndarray]:
     """Labels and features of a bounded sample, on the driver, one of each family of near
-    copies: ``labels``, ``structure`` and ``features`` (feature numbers of each document)."""
+    copies: ``labels``, ``structure``, and for every feature the number of its ``text``."""
     def describe(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for block in blocks(batch.column("text")):
             features, families = [], []
@@ -121,12 +121,14 @@ def sample_features(sample: DataFrame, label_columns: list[str], prefixes: bool)
             yield pa.record_batch({**out, "family": pa.array(families, pa.int64())})
 
     schema = ", ".join(f"{c} int" for c in label_columns) + ", structure array<float>, features array<int>, family long"
-    table = map_batches(sample, describe, schema).toArrow().combine_chunks().sort_by("family")
+    table = map_batches(sample, describe, schema).toArrow()
     _, one = np.unique(table["family"].to_numpy(), return_index=True)
-    table = table.take(one)
+    table = table.take(one).combine_chunks()
+    lists = pa.concat_arrays(table["features"].chunks) if len(one) else pa.array([], pa.list_(pa.int32()))
     return {"labels": np.stack([table[c].to_numpy() for c in label_columns], 1) if len(one) else np.zeros((0, len(label_columns)), int),
             "structure": np.array(table["structure"].to_pylist(), np.float32).reshape(-1, len(STRUCTURE)),
-            "features": [np.array(f, np.int64) for f in table["features"].to_pylist()]}
+            "text": np.repeat(np.arange(len(one), dtype=np.int32), lists.value_lengths().to_numpy()),
+            "feature": lists.flatten().to_numpy()}
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

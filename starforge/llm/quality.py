@@ -85,8 +85,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED)
     sample = sample_features(labelled_sample(docs, known, ~held_out(F.col("doc_id")), most), ["quality"], prefixes=False)
     machine, n = FactorisationMachine(), len(sample["labels"])
     if n:
-        text = np.repeat(np.arange(n), [len(f) for f in sample["features"]])
-        machine.fit(sample["labels"][:, 0], *machine_input(n, text, np.concatenate(sample["features"]), sample["structure"]))
+        machine.fit(sample["labels"][:, 0], *machine_input(n, sample["text"], sample["feature"], sample["structure"]))
     return machine
 
 

@@ -42,11 +42,11 @@ class Link:
         return dense @ self.dense + np.bincount(text, self.words[feature], minlength=len(dense))
 
 
-def telling_features(text: np.ndarray, feature: np.ndarray, y: np.ndarray) -> np.ndarray:
+def telling_features(text: np.ndarray, feature: np.ndarray, y: np.ndarray, learn: np.ndarray) -> np.ndarray:
     """Features that occur in documents of the category far more often than elsewhere."""
     size = 1 << BUCKET_BITS
-    inside, everywhere = np.bincount(feature, y[text], minlength=size), np.bincount(feature, minlength=size)
-    rate = np.clip(y.mean(), 1e-6, 1 - 1e-6)
+    inside, everywhere = (np.bincount(feature[rows[text]], minlength=size) for rows in (learn & (y > 0), learn))
+    rate = np.clip(y[learn].mean() if learn.any() else 0, 1e-6, 1 - 1e-6)
     share = inside / np.maximum(everywhere, 1)
     with np.errstate(divide="ignore", invalid="ignore"):
         surprise = 2 * (np.where(share > 0, inside * np.log(share / rate), 0)
@@ -54,46 +54,38 @@ def telling_features(text: np.ndarray, feature: np.ndarray, y: np.ndarray) -> np
     return (surprise >= LEAST_SURPRISE) & (share > rate)
 
 
-def fit_link(dense: np.ndarray, text: np.ndarray, feature: np.ndarray, y: np.ndarray, steps: int = 300) -> Link:
-    """Logistic regression; only telling words have weights."""
-    telling = telling_features(text, feature, y)
+def fit_link(dense: np.ndarray, text: np.ndarray, feature: np.ndarray, y: np.ndarray, learn: np.ndarray, steps: int = 300) -> Link:
+    """Logistic regression on the rows marked in ``learn``; only telling words have weights."""
+    telling = telling_features(text, feature, y, learn)
     use = telling[feature]
-    text, feature = text[use], feature[use]
-    number = np.cumsum(telling) - 1
-    local = number[feature]
+    text, local = text[use], (np.cumsum(telling) - 1)[feature[use]]
     link = [np.zeros(dense.shape[1]), np.zeros(int(telling.sum()))]
     adam = Adam(link, 0.1)
     for _ in range(steps):
         logits = dense @ link[0] + np.bincount(text, link[1][local], minlength=len(y))
-        error = (sigmoid(logits) - y) / max(len(y), 1)
+        error = learn * (sigmoid(logits) - y) / max(np.count_nonzero(learn), 1)
         adam.update([dense.T @ error + 1e-5 * link[0], np.bincount(local, error[text], minlength=len(link[1])) + 1e-5 * link[1]])
     words = np.zeros(1 << BUCKET_BITS, np.float32)
     words[telling] = link[1]
     return Link(link[0], words)
 
 
-def fit_chain(labels: np.ndarray, structure: np.ndarray, features: list[np.ndarray]) -> list[Link]:
+def fit_chain(labels: np.ndarray, structure: np.ndarray, text: np.ndarray, feature: np.ndarray) -> list[Link]:
     """One link per label column. Later links learn from earlier probabilities that were
     predicted for documents the earlier model had not seen."""
     n = len(labels)
-    text = np.repeat(np.arange(n), [len(f) for f in features])
-    feature = np.concatenate(features) if n else np.zeros(0, np.int64)
     dense = np.column_stack([np.ones(n), structure])
-    fold = np.arange(n) % FOLDS
-    chain = []
+    fold, chain = np.arange(n) % FOLDS, []
     for k in range(labels.shape[1]):
         y = labels[:, k].astype(float)
-        chain.append(fit_link(dense, text, feature, y))
-        if k + 1 == labels.shape[1]:
-            break
-        unseen = np.zeros(n)
-        for f in range(FOLDS):
-            learn = fold != f
-            renumber = np.cumsum(learn) - 1
-            use = learn[text]
-            link = fit_link(dense[learn], renumber[text[use]], feature[use], y[learn])
-            unseen[~learn] = sigmoid(link.logits(dense, text, feature))[~learn]
-        dense = np.column_stack([dense, unseen])
+        chain.append(fit_link(dense, text, feature, y, np.ones(n, bool)))
+        if k + 1 < labels.shape[1]:
+            unseen = np.zeros(n)
+            for f in range(FOLDS):
+                link = fit_link(dense, text, feature, y, fold != f)
+                rows = link.words[feature] != 0
+                unseen[fold == f] = sigmoid(link.logits(dense, text[rows], feature[rows]))[fold == f]
+            dense = np.column_stack([dense, unseen])
     return chain
 
 
@@ -103,7 +95,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED
     known = labels.where("quality is not null and toxic is not null").select(
         "doc_id", *[F.expr(f"cast({rule} as int)").alias(name) for name, rule in CATEGORIES.items()])
     sample = sample_features(labelled_sample(docs, known, F.lit(True), most), list(CATEGORIES), prefixes=True)
-    return fit_chain(sample["labels"], sample["structure"], sample["features"])
+    return fit_chain(sample["labels"], sample["structure"], sample["text"], sample["feature"])
 
 
 def score_toxicity(docs: DataFrame, chain: list[Link], threshold: float = THRESHOLD) -> DataFrame:
