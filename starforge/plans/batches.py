@@ -114,6 +114,12 @@ def clean_wage_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def wage_lines_without_fill(lines: DataFrame) -> DataFrame:
+    """The same lines as ``clean_wage_lines`` for jobs that return no wages: missing wages stay
+    null, which saves the medians."""
+    return wage_lines_before_fill(lines).withColumn("year", F.col("file_year"))
+
+
 def with_occupation_key(clean: DataFrame) -> DataFrame:
     """The four-column occupation key and the industry group of cleaned wage lines."""
     return clean.withColumns({

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starforge.functions import changed_columns as diff_columns
 from starforge.functions import parse_digits
-from starforge.operators.joins import small_side
 from starforge.operators.keys import continue_keys as number_above, max_key as largest_key
 from starforge.operators.scd import (
     current_snapshot,
@@ -52,7 +51,7 @@ def _batch(spark: SparkSession, data_dir: str, spec: DimensionSpec, year: int) -
     if spec is GEOGRAPHY:
         return batches.dim_geography_rows(_clean_cost(spark, data_dir, year))
     if spec is OCCUPATION:
-        return batches.occupation_batch(batches.clean_wage_lines(read_wage_lines(spark, data_dir, year)))
+        return batches.occupation_batch(batches.wage_lines_without_fill(read_wage_lines(spark, data_dir, year)))
     raise ValueError(spec.name)
 
 
@@ -101,7 +100,7 @@ def lookup_current_hospital(spark: SparkSession, data_dir: str, year: int = 2019
 
 def lookup_occupation_versions(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
     """Wage staging rows on every stored version of their occupation key."""
-    staging = batches.stage_demographic_rows(batches.clean_wage_lines(read_wage_lines(spark, data_dir, year)))
+    staging = batches.stage_demographic_rows(batches.wage_lines_without_fill(read_wage_lines(spark, data_dir, year)))
     stored = read_table(spark, data_dir, "occupational_info")
     cond = [staging.NAICS == stored.naics, staging.OccupationTitle == stored.occupation_title,
             staging.AreaName == stored.area_name, staging.AreaCode == stored.area_code]
@@ -115,7 +114,7 @@ def lookup_geography_by_state(spark: SparkSession, data_dir: str, year: int = 20
     size check) and the hot state's rows are never gathered into one task.
     """
     staging = batches.stage_health_care_cost_rows(_clean_cost(spark, data_dir, year))
-    places = small_side(read_table(spark, data_dir, "geographic_info").select("geographic_id", "state_code"))
+    places = read_table(spark, data_dir, "geographic_info").select("geographic_id", "state_code")
     return staging.join(places, staging.StateCode == places.state_code).select("record_no", "geographic_id")
 
 
@@ -297,7 +296,7 @@ def dimension_coverage_by_drop(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("_h").alias("with_hospital"), F.count("_g").alias("with_place"),
         F.lit(None).cast("long").alias("with_occupation"),
     ).withColumn("feed", F.lit("cost"))
-    wage = batches.with_occupation_key(batches.clean_wage_lines(read_wage_lines(spark, data_dir)))
+    wage = batches.with_occupation_key(batches.wage_lines_without_fill(read_wage_lines(spark, data_dir)))
     occ_keys = ["NAICS", "OccupationTitle", "AreaName", "AreaCode"]
     occupations = stored_dimension(spark, data_dir, OCCUPATION).where(F.col("IsCurrent") == F.lit(True)).select(
         *occ_keys).distinct().withColumn("_o", F.lit(True))

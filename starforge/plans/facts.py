@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import small_side
 from starforge.operators.keys import ordinal
 from starforge.plans.model import COST_MEASURES, FINANCIAL_MEASURES, WAGE_MEASURES
 
@@ -40,7 +39,7 @@ def fact_financial_coarse(staging: DataFrame, dates: DataFrame, hospitals: DataF
     ).select("HospitalName", "k.*")
     current = hospitals.where(F.col("IsCurrent") == F.lit(True)).select("HospitalID", "Hospital_Name")
     with_hospital = kept.join(current, kept.HospitalName == current.Hospital_Name)
-    state_places = small_side(places.select("GeographicID", "State_Code"))
+    state_places = places.select("GeographicID", "State_Code")
     facts = with_hospital.join(state_places, with_hospital.StateCode == state_places.State_Code)
     return ordinal(facts, ["HospitalID", "GeographicID"], "ID").select(
         "ID", "HospitalID", "GeographicID", "Date_Key", *FINANCIAL_MEASURES)
@@ -101,7 +100,7 @@ def _exact_keys(staging: DataFrame, hospitals: DataFrame, places: DataFrame, dat
     # At most one row per calendar day: broadcast.
     d = F.broadcast(dates.groupBy("Year", "Month", "Day").agg(F.max("DateID").alias("_date_id")))
     out = _resolve(staging, h, ["ProviderCCN"], "HospitalID", "HospitalID")
-    out = _resolve(out, small_side(g), ["StateCode", "County", "City"], "GeographicID", "GeographicID")
+    out = _resolve(out, g, ["StateCode", "County", "City"], "GeographicID", "GeographicID")
     return _resolve(out, d, ["Year", "Month", "Day"], "_date_id", date_name)
 
 

@@ -140,7 +140,7 @@ def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def head_cleaned_rows(spark: SparkSession, data_dir: str, year: int = 2021, n: int = 100) -> DataFrame:
     """The first ``n`` cleaned rows of each feed of one drop, in file order."""
     cost = batches.clean_cost_lines(read_cost_lines(spark, data_dir, year))
-    wage = batches.clean_wage_lines(read_wage_lines(spark, data_dir, year))
+    wage = batches.wage_lines_without_fill(read_wage_lines(spark, data_dir, year))
     return (head_rows(cost.select("record_no"), n, "record_no").select(F.lit("cost").alias("feed"), "record_no")
             .unionByName(head_rows(wage.select("record_no"), n, "record_no").select(
                 F.lit("wage").alias("feed"), "record_no")))
@@ -168,7 +168,7 @@ def composite_key_label(spark: SparkSession, data_dir: str, year: int = 2022) ->
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cleaned wage lines of every drop numbered 1..n by record_no, without gaps."""
-    clean = batches.clean_wage_lines(read_wage_lines(spark, data_dir))
+    clean = batches.wage_lines_without_fill(read_wage_lines(spark, data_dir))
     return ordinal(clean.select("record_no"), ["record_no"], "row_key")
 
 

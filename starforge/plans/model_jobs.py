@@ -15,6 +15,10 @@ def _clean_cost(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     return batches.clean_cost_lines(read_cost_lines(spark, data_dir, year))
 
 
+def _wage_keys(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    return batches.wage_lines_without_fill(read_wage_lines(spark, data_dir, year))
+
+
 def _clean_wage(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     return batches.clean_wage_lines(read_wage_lines(spark, data_dir, year))
 
@@ -39,7 +43,7 @@ def dim_date(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
 
 def dim_occupation(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
     """One occupation row per cleaned wage line (natural keys may repeat)."""
-    return batches.dim_occupation_rows(_clean_wage(spark, data_dir, year))
+    return batches.dim_occupation_rows(_wage_keys(spark, data_dir, year))
 
 
 def stage_health_care_cost(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
@@ -64,7 +68,7 @@ def financial_measurement_rows(spark: SparkSession, data_dir: str, year: int = 2
 
 def demographic_measurement_keys(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
     """Cleaned wage lines projected onto the four-column occupation key."""
-    return batches.dim_occupation_rows(_clean_wage(spark, data_dir, year)).select(
+    return batches.dim_occupation_rows(_wage_keys(spark, data_dir, year)).select(
         "record_no", "NAICS", "OccupationTitle", "AreaName", "AreaCode")
 
 
@@ -133,7 +137,7 @@ def merge_cost_to_financial(spark: SparkSession, data_dir: str, year: int = 2022
 
 def merge_occupation_to_demographic(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
     """Wage key rows left-joined to the wage rows of their occupation key (null-safe)."""
-    clean = _clean_wage(spark, data_dir, year)
+    clean = _wage_keys(spark, data_dir, year)
     keys = ["NAICS", "OccupationTitle", "AreaName", "AreaCode"]
     left = batches.dim_occupation_rows(clean).select("record_no", *keys)
     # The wage columns of the right side do not change which rows match, only the key does.

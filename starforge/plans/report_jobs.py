@@ -161,11 +161,12 @@ def cost_change_2019_to_2021(spark: SparkSession, data_dir: str, first: int = 20
 
 def rename_history(versions: DataFrame) -> DataFrame:
     """Per provider with two or more versions: count, first and current name, and whether
-    the current name returns to an earlier one."""
+    the current name returns to an earlier one. A version without a date is never first
+    unless no version has one."""
     current = F.col("IsCurrent") == F.lit(True)
     summary = versions.where(F.col("Provider_CCN").isNotNull()).groupBy("Provider_CCN").agg(
         F.count(F.lit(1)).alias("versions"),
-        F.min_by("Hospital_Name", F.struct("EffectiveDate", "HospitalID")).alias("first_name"),
+        F.min_by("Hospital_Name", F.struct(F.col("EffectiveDate").isNull(), "EffectiveDate", "HospitalID")).alias("first_name"),
         F.max_by("Hospital_Name", F.when(current, F.col("HospitalID"))).alias("current_name"),
     ).where(F.col("versions") >= 2)
     closed_names = versions.where(~current | F.col("IsCurrent").isNull()).select(

@@ -1,11 +1,11 @@
-"""Yearly drops as a file stream, each applied once by a ``foreachBatch`` sink.
-
-A drop lands as one file in a landing folder; the file source delivers one new file per
-micro-batch. The sink applies each drop (a type 2 merge, or a staging append), writes
-the result to a folder named for the drop, and only then appends the drop to a progress
-log. After a restart the stream's checkpoint skips delivered files, and the log skips a
-drop whose result was written before the stop, so no drop is applied twice and a replayed
-micro-batch only rewrites the same folder.
+"""Yearly drops as a stream, each applied once by a ``foreachBatch`` sink.
+
+A drop may hold any number of files. Once all have landed, a small announcement follows
+(``land_drop``); the stream reads the announcements and the sink then reads the whole drop.
+It applies the drop (a type 2 merge, or a staging append), writes the result to a folder
+named for the drop, and only then appends the drop to a progress log. After a restart the
+checkpoint skips delivered announcements, and the log skips a drop whose result was written
+before the stop, so no drop is applied twice.
 """
 
 from __future__ import annotations
@@ -13,13 +13,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.operators.scd import scd2_merge
 from starforge.plans import batches
 from starforge.plans.model import COST_FEED_SCHEMA, HOSPITAL, WAGE_FEED_SCHEMA, DimensionSpec
 
+READY_DDL = "file_year int"
 PROGRESS_DDL = "drop_year int, path string"
 
 
@@ -43,6 +43,24 @@ class DropProgress:
             "append").parquet(self.path)
 
 
+def land_drop(lines: DataFrame, landing: str, year: int) -> None:
+    """Write one yearly drop, in as many files as it has partitions, then announce it.
+
+    The stream follows the announcements, so it never sees half a drop. A drop that was
+    interrupted while landing can simply be landed again.
+    """
+    lines.write.mode("overwrite").parquet(_drop_folder(landing, year))
+    lines.sparkSession.createDataFrame([(year,)], READY_DDL).coalesce(1).write.mode("append").parquet(_ready_folder(landing))
+
+
+def _drop_folder(landing: str, year: int) -> str:
+    return f"{landing.rstrip('/')}/drops/{year}"
+
+
+def _ready_folder(landing: str) -> str:
+    return f"{landing.rstrip('/')}/ready"
+
+
 def _years(batch: DataFrame) -> list[int]:
     # A micro-batch holds one or a few drops; the distinct years are a handful of values.
     return sorted(r["file_year"] for r in batch.select("file_year").distinct().collect()
@@ -63,12 +81,13 @@ def upsert_dimension_stream(spark: SparkSession, landing: str, root: str,
 
     Each drop is cleaned and reduced as one batch's dimension rows, merged with
     ``as_of`` = 31 December of its year into the latest result, and written to
-    ``root/versions/drop=YEAR``. Runs until the landed files are consumed; run it again
-    (same ``root``) to pick up later drops. Returns the dimension after the last drop.
+    ``root/versions/drop=YEAR``. Runs until all announced drops (``land_drop``) are applied;
+    run it again (same ``root``) to pick up later ones. A drop older than the newest applied
+    one stops the stream with an error. Returns the dimension after the last drop.
     """
     build_batch = build_batch or (lambda lines: batches.dim_hospital_rows(batches.clean_cost_lines(lines)))
     progress = DropProgress(spark, root)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    stream = spark.readStream.schema(READY_DDL).parquet(_ready_folder(landing))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         done = progress.applied()
@@ -76,9 +95,11 @@ def upsert_dimension_stream(spark: SparkSession, landing: str, root: str,
             if year in done:
                 continue
             latest = max(done) if done else None
+            if latest is not None and year < latest:
+                raise ValueError(f"the drop of {year} landed after that of {latest} was applied; versions would overlap")
             stored = (spark.read.parquet(done[latest]) if latest is not None
                       else spark.createDataFrame([], _empty_schema(spark, spec)))
-            merged, _ = scd2_merge(stored, build_batch(batch.where(F.col("file_year") == year)),
+            merged, _ = scd2_merge(stored, build_batch(spark.read.schema(schema).parquet(_drop_folder(landing, year))),
                                    spec, f"{year}-12-31")
             path = f"{root.rstrip('/')}/versions/drop={year}"
             merged.write.mode("overwrite").parquet(path)
@@ -104,11 +125,12 @@ def append_staging_stream(spark: SparkSession, landing: str, root: str,
     """Append each wage drop's cleaned staging rows once to ``root/staging``.
 
     A drop's rows go to their own partition folder, written in overwrite mode, so a
-    replayed micro-batch replaces rather than duplicates them. Returns all staged rows.
+    replayed micro-batch replaces rather than duplicates them. Drops may land in any order.
+    Returns all staged rows.
     """
     build_rows = build_rows or (lambda lines: batches.stage_demographic_rows(batches.clean_wage_lines(lines)))
     progress = DropProgress(spark, root)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    stream = spark.readStream.schema(READY_DDL).parquet(_ready_folder(landing))
     staging = f"{root.rstrip('/')}/staging"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -117,7 +139,7 @@ def append_staging_stream(spark: SparkSession, landing: str, root: str,
             if year in done:
                 continue
             path = f"{staging}/drop_year={year}"
-            build_rows(batch.where(F.col("file_year") == year)).write.mode("overwrite").parquet(path)
+            build_rows(spark.read.schema(schema).parquet(_drop_folder(landing, year))).write.mode("overwrite").parquet(path)
             progress.record(year, path)
 
     _run(stream, sink, f"{root.rstrip('/')}/_checkpoint")
