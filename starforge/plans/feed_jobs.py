@@ -6,6 +6,9 @@ lazy DataFrame. Single-drop jobs take the drop's year as a parameter.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,55 +180,56 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 _DIGITS = r"^[0-9]+$"
 
 
-def validate_feeds(cost: DataFrame, wage: DataFrame) -> DataFrame:
-    """One row per raw line of both feeds with the first reason it cannot load, or 'ok'.
+def _first_missing(columns: list[str]):
+    return functools.reduce(operator.or_, [is_missing(F.col(c)) for c in columns])
+
+
+def validate_cost_lines(cost: DataFrame) -> DataFrame:
+    """Raw cost lines, all cells kept, with the first ``reason`` each cannot load, or 'ok'.
 
     Reasons in order: 'missing' (a missing cell), 'unparseable' (a code, amount, ratio or
-    date that does not read), and for cost lines 'duplicate' (an earlier 'ok' line of the
-    same drop equal after parsing).
+    date that does not read), 'duplicate' (an earlier 'ok' line of the same drop equal
+    after parsing).
     """
-    def first_missing(cols: list[str]):
-        m = None
-        for c in cols:
-            x = is_missing(F.col(c))
-            m = x if m is None else m | x
-        return m
-
-    money_bad = None
-    for c in MONEY_COLUMNS:
-        bad = currency(F.col(c)).isNull()
-        money_bad = bad if money_bad is None else money_bad | bad
-    cost_bad = (~F.col("provider_ccn").rlike(_DIGITS) | money_bad
-                | parse_decimal(F.col("cost_to_charge_ratio")).isNull()
-                | parse_mdy_date(F.col("fiscal_year_begin_date")).isNull())
-    cost_reason = F.when(first_missing(COST_FEED_COLUMNS), "missing").when(cost_bad, "unparseable").otherwise("ok")
-    cost_checked = cost.withColumn("reason", cost_reason)
-    ok = batches.parse_cost_amounts(cost_checked.where(F.col("reason") == "ok"))
+    bad = functools.reduce(operator.or_, [currency(F.col(c)).isNull() for c in MONEY_COLUMNS], (
+        ~F.col("provider_ccn").rlike(_DIGITS)
+        | parse_decimal(F.col("cost_to_charge_ratio")).isNull()
+        | parse_mdy_date(F.col("fiscal_year_begin_date")).isNull()))
+    checked = cost.withColumn("reason", F.when(_first_missing(COST_FEED_COLUMNS), "missing").when(
+        bad, "unparseable").otherwise("ok"))
+    ok = batches.parse_cost_amounts(checked.where(F.col("reason") == "ok"))
     firsts = distinct_first(ok, ["file_year", *COST_FEED_COLUMNS], "record_no").select(
         "record_no", F.lit(True).alias("_first"))
-    cost_out = cost_checked.join(firsts, "record_no", "left").select(
-        F.lit("cost").alias("feed"), "record_no", "file_year",
+    return checked.join(firsts, "record_no", "left").select(
+        "record_no", "file_year", *COST_FEED_COLUMNS,
         F.when((F.col("reason") == "ok") & F.col("_first").isNull(), "duplicate").otherwise(
             F.col("reason")).alias("reason"))
-    wage_reason = F.when(first_missing(WAGE_FEED_COLUMNS), "missing").when(
+
+
+def validate_wage_lines(wage: DataFrame) -> DataFrame:
+    """Raw wage lines, all cells kept, with ``reason``: 'missing', 'unparseable' or 'ok'."""
+    reason = F.when(_first_missing(WAGE_FEED_COLUMNS), "missing").when(
         ~F.col("naics").rlike(_DIGITS), "unparseable").otherwise("ok")
-    wage_out = wage.select(F.lit("wage").alias("feed"), "record_no", "file_year", wage_reason.alias("reason"))
-    return cost_out.unionByName(wage_out)
+    return wage.select("record_no", "file_year", *WAGE_FEED_COLUMNS, reason.alias("reason"))
+
+
+def store_checked_lines(checked: DataFrame, folder: str) -> DataFrame:
+    """Write checked lines into the tables ``outcome=accepted`` and ``outcome=quarantined``
+    under ``folder`` in one pass, cells and reason included, and read both back."""
+    lines = checked.withColumn("outcome", F.when(F.col("reason") == "ok", "accepted").otherwise("quarantined"))
+    lines.write.partitionBy("outcome").parquet(folder)
+    return checked.sparkSession.read.schema(lines.schema).parquet(folder)
 
 
 def feed_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every raw line of both feeds; write rejected lines with their reason to a
-    quarantine table and accepted ones to an accepted table; return all verdicts."""
-    verdicts = validate_feeds(read_cost_lines(spark, data_dir), read_wage_lines(spark, data_dir))
+    """Check every raw line of both feeds, store accepted and quarantined lines per feed,
+    and return all verdicts."""
     root = new_run_folder(spark, "validation")
-    verdicts.write.partitionBy("feed").parquet(f"{root}/verdicts")
-    written = spark.read.parquet(f"{root}/verdicts")
-    written.where(F.col("reason") != "ok").write.parquet(f"{root}/quarantine")
-    written.where(F.col("reason") == "ok").write.parquet(f"{root}/accepted")
-    quarantined = spark.read.parquet(f"{root}/quarantine")
-    accepted = spark.read.parquet(f"{root}/accepted")
-    return quarantined.unionByName(accepted).select(
-        "feed", "record_no", F.col("file_year").cast("int"), "reason")
+    cost = store_checked_lines(validate_cost_lines(read_cost_lines(spark, data_dir)), f"{root}/cost")
+    wage = store_checked_lines(validate_wage_lines(read_wage_lines(spark, data_dir)), f"{root}/wage")
+    verdict = ["record_no", "file_year", "reason"]
+    return cost.select(F.lit("cost").alias("feed"), *verdict).unionByName(
+        wage.select(F.lit("wage").alias("feed"), *verdict))
 
 
 # ---- reference SQL (DuckDB) ----------------------------------------------------------------

@@ -105,18 +105,25 @@ def merge_date_to_financial(spark: SparkSession, data_dir: str, year: int = 2022
         "Profit", "NetIncome", "Date")
 
 
+#: Copies of one row that a task makes at a time.
+COPY_BLOCK = 1000
+
+
 def _repeat_by_matches(left: DataFrame, right_keys: DataFrame, keys: list[str]) -> DataFrame:
     """Each left row once per right row with null-safe equal ``keys`` (once if none).
 
     The right side is reduced to a count per key first, then each left row is repeated
-    that many times, so a hot key is never paired row by row inside one task.
+    that many times, so a hot key is never paired row by row inside one task. Copies are
+    made in blocks that are dealt over all tasks, so those of a hot key are made by many.
     """
     counts = right_keys.groupBy(*keys).agg(F.count(F.lit(1)).alias("_matches"))
     cond = [left[k].eqNullSafe(counts[k]) for k in keys]
     joined = left.join(counts, cond, "left").select(*[left[c] for c in left.columns], "_matches")
-    times = F.greatest(F.coalesce(F.col("_matches"), F.lit(1)), F.lit(1))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), times.cast("int")))).drop(
-        "_matches", "_copy")
+    blocks = joined.withColumn("_matches", F.coalesce("_matches", F.lit(1))).withColumn(
+        "_from", F.explode(F.sequence(F.lit(1), F.col("_matches"), F.lit(COPY_BLOCK))))
+    dealt = blocks.repartition(*[F.col(c) for c in left.columns], "_from")
+    last = F.least(F.col("_matches"), F.col("_from") + COPY_BLOCK - 1)
+    return dealt.withColumn("_copy", F.explode(F.sequence("_from", last))).drop("_matches", "_from", "_copy")
 
 
 def merge_cost_to_financial(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:

@@ -244,7 +244,9 @@ def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None,
         original = read_table(spark, data_dir, table)
         key = original.columns[0]
         write_jdbc(original, url, table.upper(), driver)
-        back = read_jdbc(spark, url, table.upper(), driver).select(*original.columns)
+        least, most = original.agg(F.min(key), F.max(key)).first()
+        ranges = None if least is None or least == most else (least, most)
+        back = read_jdbc(spark, url, table.upper(), driver, key, ranges).select(*original.columns)
         back = back.select(*[F.col(c).cast(original.schema[c].dataType) for c in original.columns])
         a, b = original.alias("a"), back.alias("b")
         equal = F.lit(True)

@@ -118,8 +118,8 @@ def build_fact_tables(wh: Warehouse, batch_year: int | None = None) -> None:
                 others = wh.table(name).where(F.col(part) != batch_year).agg(
                     F.coalesce(F.max("ID"), F.lit(0)).alias("_offset"))
                 shifted = df.crossJoin(F.broadcast(others)).withColumn(
-                    "ID", F.col("ID") + F.col("_offset")).drop("_offset").withColumn(part, F.lit(batch_year))
-                wh.replace_partition(name, shifted)
+                    "ID", F.col("ID") + F.col("_offset")).drop("_offset")
+                wh.replace_partition(name, shifted, batch_year)
             else:
                 wh.replace(name, df)
         return run

@@ -40,6 +40,7 @@ class Warehouse:
         self.partitioned = dict(partitioned or {})
         self._schemas: dict[str, T.StructType] = {}
         self._locations: dict[str, str] = {}
+        self._partitions: dict[tuple[str, int], str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
         self._attach()
 
@@ -116,24 +117,32 @@ class Warehouse:
 
     def truncate(self, name: str) -> None:
         """Empty a table, keeping its schema."""
-        self.replace(name, self._empty(name))
+        if name not in self.partitioned:
+            self.replace(name, self._empty(name))
+        for table, value in list(self._partitions):
+            if table == name:
+                self.replace_partition(name, self._empty(name), value)
 
     def truncate_all(self) -> None:
         for name in self.ddl:
             if self.exists(name):
                 self.truncate(name)
 
-    def replace_partition(self, name: str, df: DataFrame) -> None:
-        """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
+    def replace_partition(self, name: str, df: DataFrame, value: int) -> None:
+        """Make ``df`` the whole content of partition ``value``, also when it has no rows
+        (new folder, then switch); other partitions stay as they are."""
         self.ensure_tables([name])
-        part = self.partitioned[name]
-        cols = [f.name for f in self.schema(name).fields]
-        location = self.location(name)
-        (df.select(*[F.col(c).cast(self.schema(name)[c].dataType) for c in cols])
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part).parquet(location))
-        self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
+        location = self._new_location(name)
+        cols = [f for f in self.schema(name).fields if f.name != self.partitioned[name]]
+        df.select(*[F.col(f.name).cast(f.dataType) for f in cols]).write.parquet(location)
+        self._point_partition(name, value, location)
+
+    def _point_partition(self, name: str, value: int, location: str) -> None:
+        partition = f"PARTITION ({self.partitioned[name]} = {value})"
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {partition} LOCATION '{location}'")
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} {partition} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(self.qualified(name))
+        self._partitions[name, value] = location
 
     # ---- load log ------------------------------------------------------------------------
 
@@ -141,6 +150,7 @@ class Warehouse:
         """Record that ``step`` of a yearly load finished, with every table's location
         (appended, never rewritten)."""
         locations = {name: self.location(name) for name in self.ddl if self.exists(name)}
+        locations |= {f"{name}/{value}": location for (name, value), location in self._partitions.items()}
         row = self.spark.createDataFrame([(batch_year, step, time.time_ns(), locations)], LOG_DDL)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/_load_log")
 
@@ -169,9 +179,11 @@ class Warehouse:
                 part = f" PARTITIONED BY ({self.partitioned[name]})" if name in self.partitioned else ""
                 self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({self._full_ddl(name)}) USING parquet{part} "
                                f"LOCATION '{location}'")
-                if part:
-                    self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
             else:
                 self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
                 self.spark.catalog.refreshTable(self.qualified(name))
             self._locations[name] = location
+        for key, location in (last["locations"] or {}).items():
+            name, _, value = key.partition("/")
+            if value and name in self.partitioned:
+                self._point_partition(name, int(value), location)

@@ -161,3 +161,12 @@ def test_fact_history_partitions(spark):
     assert set(parts) == {2019, 2020, 2021}
     ids = [r["ID"] for r in wh.table("HealthCareCost").collect()]
     assert len(ids) == len(set(ids))
+
+    wh.replace_partition("HealthCareCost", wh.table("HealthCareCost").limit(0), 2020)
+    wh.log_step(2021, "done")
+    again = Warehouse(spark, wh.root, partitioned=wh.partitioned)
+    for opened in (wh, again):
+        years = [r["batch_year"] for r in opened.table("HealthCareCost").select("batch_year").distinct().collect()]
+        assert sorted(years) == [2019, 2021]
+    again.truncate("HealthCareCost")
+    assert again.rows("HealthCareCost") == 0
