@@ -123,6 +123,38 @@ def scd2_merge(stored: DataFrame, batch: DataFrame, spec: DimensionSpec, as_of:
     return MergeResult(kept.unionByName(inserted), report)
 
 
+def versions_of(sightings: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The type 2 versions that batches give in date order, whatever order they came in.
+
+    ``sightings`` has one row per natural key and batch: the key, the tracked columns and the
+    batch's date as the effective date. A version starts where a tracked column differs from
+    the key's batch before. The window sees one key's batches.
+    """
+    dates = Window.partitionBy(*spec.keys).orderBy(spec.effective)
+    tracked = F.struct(*spec.tracked)
+    starts = sightings.withColumn("_before", F.lag(tracked).over(dates)).where(
+        F.col("_before").isNull() | ~tracked.eqNullSafe(F.col("_before"))).drop("_before")
+    following = F.lead(spec.effective).over(dates)
+    return starts.withColumns({spec.expiration: F.coalesce(following, F.lit(OPEN_END).cast("date")),
+                               spec.current: following.isNull()})
+
+
+def scd2_backfill(stored: DataFrame, sightings: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Rewrite the history of the keys in ``sightings``, which holds all their batches.
+
+    Other keys stay as they are. A version that starts when a stored one did keeps its
+    surrogate key, so facts still find it; others get keys above the stored maximum.
+    """
+    untouched = stored.join(sightings.select(*spec.keys).distinct(), list(spec.keys), "left_anti")
+    start = [*spec.keys, spec.effective]
+    known = stored.groupBy(*start).agg(F.max(spec.surrogate).alias(spec.surrogate))
+    versions = versions_of(sightings, spec).join(known, start, "left")
+    kept = versions.where(F.col(spec.surrogate).isNotNull())
+    fresh = continue_keys(versions.where(F.col(spec.surrogate).isNull()).drop(spec.surrogate), stored,
+                          spec.surrogate, start, spec.surrogate)
+    return untouched.select(*spec.columns).unionByName(kept.select(*spec.columns)).unionByName(fresh.select(*spec.columns))
+
+
 def scd1_merge(stored: DataFrame, batch: DataFrame, spec: DimensionSpec,
                order: str = "first_record_no") -> MergeResult:
     """Type 1: overwrite tracked columns of stored keys in place; insert new keys.

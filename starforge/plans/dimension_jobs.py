@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import changed_columns as diff_columns
 from starforge.functions import parse_digits
+from starforge.operators.clean import keep_first
 from starforge.operators.keys import continue_keys as number_above, max_key as largest_key
 from starforge.operators.scd import (
     current_snapshot,
@@ -19,6 +20,7 @@ from starforge.operators.scd import (
     rename_stored,
     scd0_load,
     scd1_merge,
+    scd2_backfill,
     scd2_merge,
 )
 from starforge.plans import batches
@@ -253,6 +255,29 @@ def scd2_hospital_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd2_hospital_history(spark, data_dir).table(HOSPITAL.name)
 
 
+def late_drop_backfill(spark: SparkSession, data_dir: str, late: int = 2021,
+                       on_time: tuple[int, ...] = (2019, 2020, 2022, 2023)) -> DataFrame:
+    """Hospital versions after the drops ``on_time`` were merged and the drop ``late`` came last.
+
+    Only hospitals of the late drop get their history rewritten, from what each drop called
+    them, so the result is the one that all drops give in year order."""
+    wh = _warehouse(spark, "late-drop")
+    wh.ensure_tables([HOSPITAL.name])
+    for year in on_time:
+        merged, _ = scd2_merge(wh.table(HOSPITAL.name), _batch(spark, data_dir, HOSPITAL, year), HOSPITAL, year_end(year))
+        wh.replace(HOSPITAL.name, merged)
+    drops = read_cost_lines(spark, data_dir).where(F.col("file_year").isin(late, *on_time))
+    named = keep_first(
+        batches.clean_cost_lines(drops, per_year=True).select(
+            "record_no", F.make_date("file_year", F.lit(12), F.lit(31)).alias("EffectiveDate"),
+            parse_digits(F.col("provider_ccn"), "provider_ccn").alias("Provider_CCN"),
+            F.col("hospital_name").alias("Hospital_Name")),
+        ["Provider_CCN", "EffectiveDate"], "record_no", ["Hospital_Name"])
+    concerned = _batch(spark, data_dir, HOSPITAL, late).select("Provider_CCN")
+    wh.replace(HOSPITAL.name, scd2_backfill(wh.table(HOSPITAL.name), named.join(concerned, "Provider_CCN", "left_semi"), HOSPITAL))
+    return wh.table(HOSPITAL.name).select("Provider_CCN", "EffectiveDate", "Hospital_Name", "ExpirationDate", "IsCurrent")
+
+
 def load_dimensions(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
     """One drop's four dimensions merged into the stored ones (dates into an empty one);
     per dimension the new keys, changed keys and rows after the merge."""
@@ -422,3 +447,13 @@ SELECT 'wage', CAST(w.file_year AS INTEGER), count(*), NULL, NULL, count(o.naics
 FROM wage_clean w LEFT JOIN o ON o.naics = CAST(w.naics AS INTEGER) AND o.occupation_title = w.occ_title
   AND o.area_name = w.area_title AND o.area_code = w.prim_state
 GROUP BY w.file_year"""
+
+LATE_DROP_BACKFILL_SQL = f"""
+WITH {_sql.cost_clean_ctes('true', per_year=True)},
+named AS (SELECT CAST(provider_ccn AS INTEGER) AS ccn, make_date(file_year, 12, 31) AS as_of, hospital_name FROM cost_clean
+          QUALIFY row_number() OVER (PARTITION BY CAST(provider_ccn AS INTEGER), file_year ORDER BY record_no) = 1),
+marked AS (SELECT *, lag(hospital_name) OVER (PARTITION BY ccn ORDER BY as_of) AS before FROM named),
+started AS (SELECT *, lead(as_of) OVER (PARTITION BY ccn ORDER BY as_of) AS following
+            FROM marked WHERE hospital_name IS DISTINCT FROM before)
+SELECT ccn AS Provider_CCN, as_of AS EffectiveDate, hospital_name AS Hospital_Name,
+       coalesce(following, DATE '9999-12-31') AS ExpirationDate, following IS NULL AS IsCurrent FROM started"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starforge.operators.clean import impute_medians
 from starforge.operators.quantiles import exact_medians, exact_quantiles
 from starforge.plans import batches
 from starforge.plans import sql_parts as _sql
@@ -32,14 +33,15 @@ def resolved_reports(clean_all_years: DataFrame) -> DataFrame:
     ).select("Provider_CCN", "begin_date", "r.*", "reports")
 
 
-def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolved_cost_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resolved reports of all landed drops."""
     clean = batches.clean_cost_lines(read_cost_lines(spark, data_dir), per_year=True)
     return resolved_reports(clean)
 
 
 def amended_report_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider and begin date, the report from the latest drop and how many there were."""
-    return _resolved(spark, data_dir).select(
+    return resolved_cost_reports(spark, data_dir).select(
         "Provider_CCN", "begin_date", "record_no", F.col("file_year").cast("int"), "reports")
 
 
@@ -68,7 +70,7 @@ def finance_by_state_year(resolved: DataFrame) -> DataFrame:
 
 def hospital_finance_trend_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly hospital revenue, costs, profit and median profit margin per state."""
-    return finance_by_state_year(_resolved(spark, data_dir))
+    return finance_by_state_year(resolved_cost_reports(spark, data_dir))
 
 
 def _clean_wages_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,11 +92,19 @@ def wage_trend_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
                          "employment", "mean_annual_median", change.alias("change_from_prior"))
 
 
+def hourly_medians_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ``prim_state`` and ``file_year``: ``wage_lines`` and ``mean_hourly_median``, the mean
+    hourly median wage with gaps filled by the drop's median. No other wage is filled."""
+    numbers = batches.wage_lines_before_fill(read_wage_lines(spark, data_dir))
+    filled = impute_medians(numbers.select("prim_state", "file_year", "h_median"), ["h_median"], by=["file_year"])
+    return filled.groupBy("prim_state", "file_year").agg(
+        F.count(F.lit(1)).alias("wage_lines"), F.avg("h_median").alias("mean_hourly_median"))
+
+
 def state_cost_and_wage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospital costs per state and year beside the state's mean hourly median wage."""
-    hospital = finance_by_state_year(_resolved(spark, data_dir))
-    wages = _clean_wages_all_years(spark, data_dir).groupBy("prim_state", "file_year").agg(
-        F.count(F.lit(1)).alias("wage_lines"), F.avg("h_median").alias("mean_hourly_median"))
+    hospital = finance_by_state_year(resolved_cost_reports(spark, data_dir))
+    wages = hourly_medians_by_state(spark, data_dir)
     joined = hospital.join(wages, (hospital.state_code == wages.prim_state)
                            & (hospital.fiscal_year == wages.file_year))
     return joined.select("state_code", F.col("fiscal_year").alias("year"), "hospitals", "total_costs",
@@ -118,7 +128,7 @@ def wage_gap_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(F.col("fraction") == 0.75, F.col("value"))).alias("p75_annual_median"))
     wage_side = lines.join(quartiles, F.col("prim_state").eqNullSafe(F.col("_state"))
                            & F.col("file_year").eqNullSafe(F.col("_year")), "left")
-    hospital = _resolved(spark, data_dir).groupBy(
+    hospital = resolved_cost_reports(spark, data_dir).groupBy(
         F.col("state_code"), F.year("begin_date").alias("fiscal_year")).agg(
         F.count_distinct("Provider_CCN").alias("hospitals"), F.sum("total_costs").alias("total_costs"))
     joined = wage_side.join(hospital, (F.col("state_code") == F.col("prim_state"))
@@ -136,7 +146,7 @@ def top_hospitals_by_profit(spark: SparkSession, data_dir: str, k: int = 5) -> D
     ``rank <= k`` over a row_number lets Spark cut each group to k rows on the map side
     before the shuffle, so a hot state costs no more than a small one.
     """
-    resolved = _resolved(spark, data_dir).withColumns({
+    resolved = resolved_cost_reports(spark, data_dir).withColumns({
         "fiscal_year": F.year("begin_date"),
         "profit": F.col("total_revenue") - F.col("total_costs"),
     }).where(F.col("profit").isNotNull())
@@ -149,7 +159,7 @@ def top_hospitals_by_profit(spark: SparkSession, data_dir: str, k: int = 5) -> D
 
 def cost_change_2019_to_2021(spark: SparkSession, data_dir: str, first: int = 2019, last: int = 2021) -> DataFrame:
     """Per provider, total costs in fiscal ``first`` and ``last`` and the relative change."""
-    resolved = _resolved(spark, data_dir).withColumn("fiscal_year", F.year("begin_date")).where(
+    resolved = resolved_cost_reports(spark, data_dir).withColumn("fiscal_year", F.year("begin_date")).where(
         F.col("fiscal_year").isin(first, last))
     per = resolved.groupBy("Provider_CCN").agg(
         F.sum(F.when(F.col("fiscal_year") == first, F.col("total_costs"))).alias("costs_2019"),
@@ -201,7 +211,7 @@ def hospital_version_as_of(spark: SparkSession, data_dir: str, year: int = 2023)
 
 # ---- reference SQL (DuckDB) ----------------------------------------------------------------
 
-_RESOLVED = f"""{_sql.cost_clean_ctes('true', per_year=True)},
+RESOLVED_CTES = f"""{_sql.cost_clean_ctes('true', per_year=True)},
 keyed AS (SELECT *, CAST(provider_ccn AS INTEGER) AS ccn,
                  {_sql.mdy_date('fiscal_year_begin_date')} AS begin_date FROM cost_clean),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY ccn, begin_date
@@ -211,7 +221,7 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY ccn, begin_date
 resolved AS (SELECT * FROM ranked WHERE rn = 1)"""
 
 AMENDED_REPORT_RESOLUTION_SQL = f"""
-WITH {_RESOLVED}
+WITH {RESOLVED_CTES}
 SELECT ccn AS Provider_CCN, begin_date, record_no, CAST(file_year AS INTEGER) AS file_year, reports FROM resolved"""
 
 _TREND = """trend AS (SELECT state_code, CAST(year(begin_date) AS INTEGER) AS fiscal_year,
@@ -221,11 +231,11 @@ _TREND = """trend AS (SELECT state_code, CAST(year(begin_date) AS INTEGER) AS fi
 FROM resolved GROUP BY 1, 2)"""
 
 HOSPITAL_FINANCE_TREND_BY_STATE_SQL = f"""
-WITH {_RESOLVED}, {_TREND}
+WITH {RESOLVED_CTES}, {_TREND}
 SELECT * FROM trend"""
 
 TOP_HOSPITALS_BY_PROFIT_SQL = f"""
-WITH {_RESOLVED},
+WITH {RESOLVED_CTES},
 p AS (SELECT state_code, CAST(year(begin_date) AS INTEGER) AS fiscal_year, ccn AS Provider_CCN, begin_date,
              hospital_name, total_revenue - total_costs AS profit FROM resolved
       WHERE total_revenue - total_costs IS NOT NULL),
@@ -235,7 +245,7 @@ SELECT state_code, fiscal_year, CAST(rank AS INTEGER) AS rank, Provider_CCN, hos
 FROM r WHERE rank <= 5"""
 
 COST_CHANGE_2019_TO_2021_SQL = f"""
-WITH {_RESOLVED},
+WITH {RESOLVED_CTES},
 per AS (SELECT ccn AS Provider_CCN,
                sum(total_costs) FILTER (WHERE year(begin_date) = 2019) AS costs_2019,
                sum(total_costs) FILTER (WHERE year(begin_date) = 2021) AS costs_2021
@@ -257,7 +267,7 @@ SELECT a.occ_title, a.file_year, a.lines, a.employment, a.mean_annual_median,
 FROM y a LEFT JOIN y b ON b.occ_title = a.occ_title AND b.file_year = a.file_year - 1"""
 
 STATE_COST_AND_WAGE_BY_YEAR_SQL = f"""
-WITH {_RESOLVED}, {_TREND}, {_WAGE_ALL},
+WITH {RESOLVED_CTES}, {_TREND}, {_WAGE_ALL},
 w AS (SELECT prim_state, CAST(file_year AS INTEGER) AS file_year, count(*) AS wage_lines,
              avg(h_median) AS mean_hourly_median FROM wage_clean GROUP BY 1, 2)
 SELECT t.state_code, t.fiscal_year AS year, t.hospitals, t.total_costs,
@@ -265,7 +275,7 @@ SELECT t.state_code, t.fiscal_year AS year, t.hospitals, t.total_costs,
 FROM trend t JOIN w ON w.prim_state = t.state_code AND w.file_year = t.fiscal_year"""
 
 WAGE_GAP_BY_STATE_SQL = f"""
-WITH {_RESOLVED}, {_WAGE_ALL},
+WITH {RESOLVED_CTES}, {_WAGE_ALL},
 w AS (SELECT prim_state, CAST(file_year AS INTEGER) AS year, count(*) AS wage_lines,
              quantile_cont(a_median, 0.25) AS p25, quantile_cont(a_median, 0.75) AS p75
       FROM wage_clean GROUP BY 1, 2),

@@ -12,21 +12,28 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.scd import scd1_merge, scd2_merge
 from starforge.plans import facts
 from starforge.plans.batches import occupation_batch, transform_batch
 from starforge.plans.model import (
+    COST_FEED_COLUMNS,
+    COST_SOURCE_HEADERS,
     DATES,
     FACT_TABLES,
     GEOGRAPHY,
     HOSPITAL,
     OCCUPATION,
     STAGING_TABLES,
+    WAGE_FEED_COLUMNS,
+    WAREHOUSE_TABLES,
 )
+from starforge.session import new_run_folder
+from starforge.sources.csv import read_csv_drops
 from starforge.sources.warehouse import Warehouse
+from starforge.sources.xlsx import read_workbooks
 
 StepHook = Callable[[str, int], None]
 
@@ -170,10 +177,47 @@ def run_yearly_load(wh: Warehouse, cost_feed: DataFrame, wage_feed: DataFrame,
     return applied
 
 
+def land_files(spark: SparkSession, cost_files: str, wage_files: str,
+               year_pattern: str = r"(\d{4})[^/]*$") -> tuple[DataFrame, DataFrame]:
+    """Read cost-report CSV files and wage workbooks once and store them as feed tables.
+
+    Columns are found by header name; a file that lacks one is an error. ``record_no`` is a
+    line's position in its file. ``year_pattern`` finds the drop's year in a file's path.
+    """
+    cost = read_csv_drops(spark, cost_files, dict(zip(COST_SOURCE_HEADERS, COST_FEED_COLUMNS)), year_pattern, multi_line=True)
+    wage = read_workbooks(spark, wage_files, {c.upper(): c for c in WAGE_FEED_COLUMNS}, year_pattern)
+    folder = new_run_folder(spark, "landed-files")
+    landed = []
+    for name, lines in (("cost_reports", cost), ("wage_estimates", wage)):
+        lines = lines.withColumnRenamed("ord", "record_no")
+        lines.write.partitionBy("file_year").parquet(f"{folder}/{name}.parquet")
+        landed.append(spark.read.schema(lines.schema).parquet(f"{folder}/{name}.parquet"))
+    return landed[0], landed[1]
+
+
+def load_files(wh: Warehouse, cost_files: str, wage_files: str, year_pattern: str = r"(\d{4})[^/]*$") -> list[int]:
+    """Load every yearly pair of a CSV file and a workbook into the warehouse, in year order."""
+    cost, wage = land_files(wh.spark, cost_files, wage_files, year_pattern)
+    years = cost.select("file_year").union(wage.select("file_year")).distinct().collect()
+    return run_yearly_load(wh, cost, wage, [row["file_year"] for row in years])
+
+
+def table_totals(wh: Warehouse) -> DataFrame:
+    """One row per table: ``table``, ``rows`` and ``total``, the sum over its double columns
+    (null without any)."""
+    totals = None
+    for name in WAREHOUSE_TABLES:
+        table = wh.table(name)
+        sums = [F.sum(c) for c, kind in table.dtypes if kind == "double"]
+        known = F.array_compact(F.array(*sums)) if sums else None
+        total = F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda a, b: a + b)) if sums else F.lit(None).cast("double")
+        row = table.agg(F.count(F.lit(1)).alias("rows"), total.alias("total")).select(F.lit(name).alias("table"), "rows", "total")
+        totals = row if totals is None else totals.unionByName(row)
+    return totals
+
+
 def table_counts(wh: Warehouse, names: list[str] | None = None) -> DataFrame:
     """One row per table: ``table`` and ``rows``, its row count."""
-    from starforge.plans.model import WAREHOUSE_TABLES
-
     counts = None
     for name in names or WAREHOUSE_TABLES:
         row = wh.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
@@ -183,5 +227,5 @@ def table_counts(wh: Warehouse, names: list[str] | None = None) -> DataFrame:
 
 
 __all__ = ["STAGING_TABLES", "build_fact_tables", "coarse_fact_plans", "coarse_facts", "in_parallel",
-           "load_batch", "load_dimensions",
-           "load_staging", "run_yearly_load", "table_counts", "year_end"]
+           "land_files", "load_batch", "load_dimensions", "load_files",
+           "load_staging", "run_yearly_load", "table_counts", "table_totals", "year_end"]

@@ -11,7 +11,9 @@ import pytest
 from starforge.plans import dimension_jobs as dj
 from starforge.plans import feed_jobs as fj
 from starforge.plans import model_jobs as mj
+from starforge.plans import profile_jobs as pj
 from starforge.plans import report_jobs as rj
+from starforge.plans import trend_jobs as tj
 
 TABLES = ["cost_reports", "wage_estimates", "hospital_info", "geographic_info", "occupational_info"]
 
@@ -62,6 +64,14 @@ CASES = {
     "wage_trend_by_occupation": (rj.wage_trend_by_occupation, rj.WAGE_TREND_BY_OCCUPATION_SQL),
     "state_cost_and_wage_by_year": (rj.state_cost_and_wage_by_year, rj.STATE_COST_AND_WAGE_BY_YEAR_SQL),
     "wage_gap_by_state": (rj.wage_gap_by_state, rj.WAGE_GAP_BY_STATE_SQL),
+    "report_restatements": (tj.report_restatements, tj.REPORT_RESTATEMENTS_SQL),
+    "consecutive_loss_years": (tj.consecutive_loss_years, tj.CONSECUTIVE_LOSS_YEARS_SQL),
+    "hospital_openings_and_closures": (tj.hospital_openings_and_closures, tj.HOSPITAL_OPENINGS_AND_CLOSURES_SQL),
+    "constant_mix_wage_index": (tj.constant_mix_wage_index, tj.CONSTANT_MIX_WAGE_INDEX_SQL),
+    "dashboard_report_table": (tj.dashboard_report_table, tj.DASHBOARD_REPORT_TABLE_SQL),
+    "cost_wage_elasticity": (tj.cost_wage_elasticity, tj.COST_WAGE_ELASTICITY_SQL),
+    "late_drop_backfill": (dj.late_drop_backfill, dj.LATE_DROP_BACKFILL_SQL),
+    "feed_column_profile": (pj.feed_column_profile, pj.FEED_COLUMN_PROFILE_SQL),
 }
 
 
