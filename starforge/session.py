@@ -30,6 +30,8 @@ def build_session(master: str = "local[*]", app: str = "starforge",
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", driver_memory)
         .config("spark.sql.ui.retainedExecutions", "50")
+        # Checkpoints of the dense numbering go once no table refers to them.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in {**ADAPTIVE_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)

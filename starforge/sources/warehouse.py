@@ -41,6 +41,7 @@ class Warehouse:
         self._schemas: dict[str, T.StructType] = {}
         self._locations: dict[str, str] = {}
         self._partitions: dict[tuple[str, int], str] = {}
+        self._written: list[str] = []
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
         self._attach()
 
@@ -77,7 +78,9 @@ class Warehouse:
         return created
 
     def _new_location(self, name: str) -> str:
-        return f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
+        location = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
+        self._written.append(location)
+        return location
 
     # ---- reads ---------------------------------------------------------------------------
 
@@ -115,6 +118,21 @@ class Warehouse:
                 "col_name = 'Location'").first()["data_type"]
         return self._locations[name]
 
+    def drop_old_versions(self) -> list[str]:
+        """Delete the table versions that this object wrote and that have been replaced since.
+
+        The versions of the last logged step stay, as a restart begins from them. DataFrames
+        made from an older version can't be read afterwards, so call this between loads.
+        """
+        logged = max(self._log(), key=lambda r: r["seq"], default=None)
+        used = {*self._locations.values(), *self._partitions.values(), *((logged["locations"] or {}).values() if logged else ())}
+        old = [location for location in self._written if location not in used]
+        for location in old:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._written = [location for location in self._written if location in used]
+        return old
+
     def truncate(self, name: str) -> None:
         """Empty a table, keeping its schema."""
         if name not in self.partitioned:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import os
 import tempfile
 
 import pytest
@@ -9,11 +11,12 @@ from pyspark.sql import functions as F
 
 from starforge.operators.joins import same_multiset
 from starforge.plans import facts
-from starforge.plans.model import WAREHOUSE_TABLES
-from starforge.plans.warehouse_load import load_batch, run_yearly_load
+from starforge.plans.model import COST_FEED_COLUMNS, COST_SOURCE_HEADERS, WAGE_FEED_COLUMNS, WAREHOUSE_TABLES
+from starforge.plans.warehouse_load import load_batch, load_files, run_yearly_load, table_totals
 from starforge.sources.warehouse import Warehouse
-from tests.conftest import cost_lines, wage_lines
+from tests.conftest import COST_DEFAULTS, WAGE_DEFAULTS, cost_lines, wage_lines
 from tests.test_clean import HOSPITAL_BATCH
+from tests.test_sources import write_workbook
 
 
 def new_warehouse(spark, partitioned=None):
@@ -170,3 +173,30 @@ def test_fact_history_partitions(spark):
         assert sorted(years) == [2019, 2021]
     again.truncate("HealthCareCost")
     assert again.rows("HealthCareCost") == 0
+
+
+def test_files_load_like_their_lines(spark, small_warehouse):
+    folder = tempfile.mkdtemp(prefix="files-")
+    os.mkdir(f"{folder}/csv")
+    os.mkdir(f"{folder}/xlsx")
+    with open(f"{folder}/csv/cost_report_2020.csv", "w", newline="", encoding="utf-8") as fh:
+        out = csv.writer(fh)
+        out.writerow(["Street Address", *reversed(COST_SOURCE_HEADERS)])
+        for row in HOSPITAL_BATCH:
+            out.writerow(["1 Main St\nDothan", *[{**COST_DEFAULTS, **row}[c] for c in reversed(COST_FEED_COLUMNS)]])
+    write_workbook(f"{folder}/xlsx/wage_estimates_2020.xlsx",
+                   [[c.upper() for c in WAGE_FEED_COLUMNS], [WAGE_DEFAULTS[c] for c in WAGE_FEED_COLUMNS]])
+    wh = new_warehouse(spark)
+    assert load_files(wh, f"{folder}/csv", f"{folder}/xlsx") == [2020]
+    assert sorted(table_totals(wh).collect()) == sorted(table_totals(small_warehouse).collect())
+
+
+def test_old_versions_can_be_dropped(spark):
+    wh = new_warehouse(spark)
+    row = "1L AS DateID, 2020 AS Year, 1 AS Quarter, 1 AS Month, 1 AS Day"
+    wh.replace("DateDimension", spark.sql(f"SELECT {row}"))
+    first = wh.location("DateDimension")
+    wh.replace("DateDimension", spark.sql(f"SELECT {row} UNION ALL SELECT {row}"))
+    assert wh.drop_old_versions() == [first]
+    assert not os.path.exists(first.removeprefix("file:")) and wh.rows("DateDimension") == 2
+    assert wh.drop_old_versions() == []
