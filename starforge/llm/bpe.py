@@ -116,7 +116,8 @@ class BytePairs:
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids; the strings of special tokens become their ids."""
-        parts = self.special_split.split(text) if self.special_split else [text]
+        special = any(token in text for token in self.special)
+        parts = self.special_split.split(text) if special else [text]
         if len(parts) == 1:
             return np.frombuffer(self._plain(text), np.int32)
         return np.frombuffer(b"".join(array("i", [self.special[p]]).tobytes() if p in self.special else self._plain(p)
@@ -149,7 +150,9 @@ def decoder(spec: str) -> Callable[[Column], Column]:
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         coder = coder_for(spec)
-        return pa.array([coder.decode(i or []) for i in ids.to_pylist()], pa.string())
+        values = ids.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        return pa.array([coder.decode(values[a:b].tolist()) for a, b in zip([0, *ends[:-1]], ends)], pa.string())
     return decode
 
 
