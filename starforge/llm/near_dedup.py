@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.families import family_links
 from starforge.llm.links import components
 from starforge.llm.tables import id_and_text, keep_rows, map_batches, read_documents, same_row, staged, text_blocks, with_text_key
 from starforge.llm.words import LOWER, gram_hashes, mix, word_bounds, word_hashes
@@ -82,12 +83,14 @@ def shared_pieces(nodes: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(pieces: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a table key: ``a``, ``b`` and the number of ``tables``.
+    """Pairs of nodes that share a table key: ``a``, ``b``, the number of ``tables``, and
+    whether a key is ``crowded``, with more nodes than are all paired with each other.
 
     Within a table, nodes of one key are sorted by the pieces that follow in both
     collections, which brings the most similar together. Each node is paired with the one
     before it and with the first of those that agree in the key, in one more piece and in
-    two more. Chains of links join the rest, so no key produces all its pairs.
+    two more. From the fourth node on that leaves pairs out, but all nodes of a key hang
+    together over its first.
     """
     first = pieces.where(f"place < {PIECES}").select("node", F.col("place").alias("i"), F.col("piece").alias("left"), F.col("next").alias("near"))
     second = pieces.where(f"place >= {PIECES}").select("node", F.col("place").alias("j"), F.col("piece").alias("right"), F.col("next").alias("nearer"))
@@ -95,6 +98,7 @@ def candidate_pairs(pieces: DataFrame) -> DataFrame:
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = heads = None
+        place = 0
         for batch in batches:
             columns = np.stack([batch.column(c).to_numpy() for c in ("key", "near", "nearer", "node")])
             if not columns.shape[1]:
@@ -106,6 +110,11 @@ def candidate_pairs(pieces: DataFrame) -> DataFrame:
             if previous[0] < 0:
                 agree[:, 0] = False
             a, b = [node[agree[0]]], [previous[agree[0]]]
+            row = np.arange(len(node))
+            start = np.maximum.accumulate(np.where(agree[0], -1 - place, row))
+            places = row - start
+            place = int(places[-1])
+            crowded = places[agree[0]] > 2
             for level in range(3):
                 start = np.maximum.accumulate(np.where(agree[level], -1, np.arange(len(node))))
                 head = np.where(start >= 0, node[start], heads[level])
@@ -114,12 +123,14 @@ def candidate_pairs(pieces: DataFrame) -> DataFrame:
                 b.append(head[agree[level]])
             last = columns[:, -1]
             x, y = np.concatenate(a), np.concatenate(b)
-            pairs = np.unique(np.stack([np.maximum(x, y), np.minimum(x, y)]), axis=1, return_counts=True)
-            yield pa.record_batch({"a": pa.array(pairs[0][0]), "b": pa.array(pairs[0][1]), "n": pa.array(pairs[1])})
+            many = np.concatenate([crowded, np.zeros(len(x) - len(crowded), bool)])
+            pairs = np.unique(np.stack([np.maximum(x, y), np.minimum(x, y), many]), axis=1, return_counts=True)
+            yield pa.record_batch({"a": pa.array(pairs[0][0]), "b": pa.array(pairs[0][1]), "n": pa.array(pairs[1]),
+                                   "crowded": pa.array(pairs[0][2] > 0)})
 
     sorted_keys = keys.repartition("key").sortWithinPartitions("key", "near", "nearer", "node")
-    pairs = sorted_keys.mapInArrow(pair, "a long, b long, n long")
-    return pairs.where("a != b").groupBy("a", "b").agg(F.sum("n").alias("tables"))
+    pairs = sorted_keys.mapInArrow(pair, "a long, b long, n long, crowded boolean")
+    return pairs.where("a != b").groupBy("a", "b").agg(F.sum("n").alias("tables"), F.max("crowded").alias("crowded"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -153,8 +164,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = staged(groups.select(F.monotonically_increasing_id().alias("node"), *same_set, "first_id", "one.*"), "set-nodes")
     size = nodes.select("node", "n_shingles")
     pairs = candidate_pairs(staged(shared_pieces(nodes), "pieces"))
-    pairs = pairs.join(size.toDF("a", "size_a"), "a").join(size.toDF("b", "size_b"), "b").where(
-        f"100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)").select("a", "b", "tables")
+    pairs = pairs.join(size.toDF("a", "size_a"), "a").join(size.toDF("b", "size_b"), "b").selectExpr(
+        "a", "b", "tables", "crowded", f"100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b) as fit")
     pairs = staged(pairs, "candidates")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -170,17 +181,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = staged(map_batches(texts, shingles, "node long, shingles array<long>"), "shingle-sets")
 
     # First each node's likeliest partner; most other pairs then lie inside one component.
-    likeliest = pairs.groupBy("a").agg(F.max_by("b", F.struct("tables", -F.col("b"))).alias("b"))
+    likeliest = pairs.where("fit").groupBy("a").agg(F.max_by("b", F.struct("tables", -F.col("b"))).alias("b"))
     links = staged(confirmed(likeliest, sets), "links")
     joined = components(links)
     a, b = joined.toDF("a", "component_a"), joined.toDF("b", "component_b")
-    rest = pairs.join(likeliest, ["a", "b"], "left_anti").join(a, "a", "left").join(b, "b", "left")
-    rest = rest.where("coalesce(component_a, a) != coalesce(component_b, b)").select("a", "b")
+    pairs = staged(pairs.join(a, "a", "left").join(b, "b", "left").select(
+        "a", "b", "fit", "crowded", F.coalesce("component_a", "a").alias("component_a"), F.coalesce("component_b", "b").alias("component_b")), "pairs")
+    apart = pairs.where("component_a != component_b")
+
+    # Components that hang together over table keys are a family. If one of its keys is
+    # crowded, the pairs do not name all likely links, and the whole family is compared.
+    families = components(apart.select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))).toDF("component", "family")
+    crowded = pairs.where("crowded").select(F.col("component_a").alias("component")).distinct()
+    crowded = families.join(families.join(crowded, "component").select("family").distinct(), "family", "left_semi")
+    crowded = staged(crowded.select("component", "family"), "crowded-families")
+    members = size.join(joined, "node", "left").select("node", "n_shingles", F.coalesce("component", "node").alias("component"))
+    within = family_links(members.join(crowded, "component"), sets, PERCENT)
+
+    rest = apart.where("fit").join(crowded, apart["component_a"] == crowded["component"], "left_anti").select("a", "b")
     # At 75 % similarity 17 of 40 pieces agree on average; fewer than 4 do once in 100,000 pairs.
     pieces = nodes.select("node", "pieces")
     rest = rest.join(pieces.toDF("a", "pieces_a"), "a").join(pieces.toDF("b", "pieces_b"), "b").where(
         "size(filter(zip_with(pieces_a, pieces_b, (x, y) -> x = y), same -> same)) >= 4")
-    joined = components(links.union(confirmed(rest, sets)))
+    joined = components(links.union(confirmed(rest, sets)).union(within))
 
     members = nodes.join(joined, "node", "left").select(*same_set, "first_id", F.coalesce("component", "node").alias("component"))
     least = members.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -134,6 +134,27 @@ def test_near_duplicates_are_components_of_links(docs, rows):
     assert ordered(map(tuple, found)) == ordered((i, len(s), c) for (i, s), c in zip(sets, label))
 
 
+def test_links_within_a_large_family_of_texts(spark):
+    """Texts made up for the test from common passages: most pairs are about 64 % alike, and
+    150 planted ones about 77 %."""
+    pick = np.random.default_rng(11)
+    chosen = [set(pick.choice(200, 156, replace=False).tolist()) for _ in range(3000)]
+    for i in range(0, 300, 2):
+        gone = set(pick.choice(sorted(chosen[i]), 20, replace=False).tolist())
+        chosen[i + 1] = chosen[i] - gone | set(pick.choice(sorted(set(range(200)) - chosen[i]), 20, replace=False).tolist())
+    # With four dots around each word, every shingle belongs to just one of them.
+    texts = [". . . . " + " . . . . ".join(f"w{p}" for p in sorted(c)) + " . . . ." for c in chosen]
+    has = np.array([[p in c for p in range(200)] for c in chosen], np.float32)
+    both = has @ has.T
+    linked = 100 * both >= 75 * (2 * 156 - both)
+    label = np.arange(len(texts))
+    while (least := np.where(linked, label, len(label)).min(1)).tolist() != label.tolist():
+        label = least
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(docs).collect()}
+    assert [i for i in found if found[i] != label[i]] == []
+
+
 def test_repeated_bytes(docs, rows):
     first, size = {}, byte_dedup.WINDOW
     texts = [(i, (t or "").encode()) for i, t, *_ in rows]
