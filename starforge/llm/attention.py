@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
 from starforge.llm.features import Adam
@@ -102,12 +100,3 @@ def score_sequences(model: Attention, classes: np.ndarray, lengths: np.ndarray,
         found = model.log_probabilities(seen, scored, classes[index[scored]])
         total += np.bincount(np.broadcast_to(own[:, None], scored.shape)[scored], found, minlength=len(total))
     return total
-
-
-def training_windows(classes: np.ndarray, start: int, n_classes: int) -> Iterator[np.ndarray]:
-    """Preceding and target classes of one window, padded with -1."""
-    target = np.full(CONTEXT, -1)
-    part = classes[start:start + CONTEXT]
-    target[:len(part)] = part
-    yield np.concatenate([[classes[start - 1] if start else n_classes], np.maximum(target[:-1], 0)])
-    yield target

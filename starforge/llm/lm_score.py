@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.attention import CONTEXT, Attention, score_sequences, training_windows
+from starforge.llm.attention import CONTEXT, Attention, score_sequences
 from starforge.llm.bpe import coder_for, read_vocabulary
 from starforge.llm.tables import id_and_text, map_batches, read_documents, staged
 from starforge.llm.words import LOWER
@@ -108,35 +108,43 @@ def count_corpus(texts: DataFrame, spec: str) -> tuple[LanguageModel, DataFrame]
     return LanguageModel(spec, {bytes(r["word"]): r["count"] for r in head}, texts.count(), [tuple(r) for r in subword.collect()]), counts
 
 
+def training_windows(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """All texts over their whole length, in consecutive windows: the classes ``before`` each
+    token and its own as ``target``, which is -1 after the end. ``key`` spreads the windows
+    of a text over tasks, ``turn`` over rounds."""
+    def windows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        cached: dict[bytes, int] = {}
+        for text, key in zip(batch.column("text").cast(pa.binary()), batch.column("key").to_pylist()):
+            words = words_of(text.as_py())
+            for word in set(words).difference(cached):
+                cached[word] = model.word_class(word)
+            count = len(words) // CONTEXT + 1
+            target = np.full(count * CONTEXT, -1, np.int8)
+            target[:len(words) + 1] = [*map(cached.get, words), END]
+            before = np.concatenate([np.array([N_CLASSES], np.int8), np.maximum(target[:-1], 0)])
+            ends, number = pa.array(np.arange(count + 1, dtype=np.int32) * CONTEXT), key + np.arange(count)
+            yield pa.record_batch({"key": pa.array(number), "turn": pa.array((number % ROUNDS).astype(np.int32)),
+                                   "before": pa.ListArray.from_arrays(ends, pa.array(before)),
+                                   "target": pa.ListArray.from_arrays(ends, pa.array(target))})
+
+    keyed = texts.select("text", F.expr("shiftrightunsigned(xxhash64(doc_id, text), 2)").alias("key"))
+    return map_batches(keyed, windows, "key long, turn int, before array<tinyint>, target array<tinyint>")
+
+
 def train_attention(texts: DataFrame, model: LanguageModel) -> None:
-    """Train on a window of every text, in rounds over different texts.
+    """Train on every token of every text, in rounds over different windows.
 
-    In a round each task trains its own copy on its texts; the copies are then averaged,
+    In a round each task trains its own copy on its windows; the copies are then averaged,
     weighted by their windows. Only the few thousand weights reach the driver.
     """
-    def windows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        before, target = [], []
-        for text, key in zip(batch.column("text").cast(pa.binary()), batch.column("key").to_pylist()):
-            words = words_of(text.as_py())
-            start = key % max(1, len(words) + 2 - CONTEXT)
-            classes = [model.word_class(w) for w in words[max(0, start - 1):start + CONTEXT]]
-            if start + CONTEXT > len(words):
-                classes.append(END)
-            b, t = training_windows(np.array(classes), min(start, 1), N_CLASSES)
-            before.append(b)
-            target.append(t)
-        yield pa.record_batch({"turn": pa.array([k // 7 % ROUNDS for k in batch.column("key").to_pylist()], pa.int32()),
-                               "before": pa.array(before, pa.list_(pa.int32())), "target": pa.array(target, pa.list_(pa.int32()))})
-
-    keyed = texts.select("text", F.expr("xxhash64(text) & 9223372036854775807").alias("key"))
-    table = staged(map_batches(keyed, windows, "turn int, before array<int>, target array<int>"), "windows")
+    table = staged(training_windows(texts, model).repartition("key").sortWithinPartitions("turn", "key"), "windows")
     for turn in range(ROUNDS):
         start = model.attention.flat
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, seen = Attention(N_CLASSES, start.copy()), 0
             for batch in batches:
-                before, target = (batch.column(c).flatten().to_numpy().reshape(-1, CONTEXT) for c in ("before", "target"))
+                before, target = (batch.column(c).flatten().to_numpy().astype(np.int64).reshape(-1, CONTEXT) for c in ("before", "target"))
                 own.train(before, target)
                 seen += len(before)
             if seen:

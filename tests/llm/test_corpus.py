@@ -194,6 +194,16 @@ def test_word_counts_behind_the_language_model(docs, rows):
     assert all(r["score"] < 0 for r in found)
 
 
+def test_attention_learns_from_whole_texts(docs, rows):
+    texts = lm_score.id_and_text(docs)
+    model, _ = lm_score.count_corpus(texts, bpe.read_vocabulary())
+    found = Counter()
+    for window in lm_score.training_windows(texts, model).collect():
+        found.update(c for c in window["target"] if c >= 0)
+    words = (w for _, t, *_ in rows for w in lm_score.words_of((t or "").encode()))
+    assert found == Counter(map(model.word_class, words)) + Counter({lm_score.END: len(rows)})
+
+
 def test_attention_scores_each_token_once():
     model = Attention.untrained(np.array([0.5, 0.25, 0.25]))
     classes, lengths = np.array([0, 1, 2] * 60), np.array([1, 100, 79])
