@@ -10,11 +10,14 @@ windows have equal anchors, so
 3. the answers return to their documents as spans.
 
 What equals an earlier text of the same batch is answered on the spot, so a passage in a
-third of all documents reaches the task of its anchor once per batch.
+third of all documents reaches the task of its anchor once per batch. An anchor in many
+different passages, as a frequent line has it, would still gather them all in one task. So
+its windows travel one by one, each to a task that its whole text picks.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -24,11 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.tables import id_and_text, map_batches, staged, text_blocks
-from starforge.llm.words import BASE, powers_to
+from starforge.llm.words import BASE, mix, powers_to
 
 POSITION_BITS = 24
 FIRST_ID = -(1 << 63)
 BUCKET_BYTES = 8 << 20
+#: An anchor with more different passages is hot. Every task knows the hot anchors, so from
+#: 2 GB of text on the limit grows with the corpus, and their number does not.
+HOT_PASSAGES, HOT_SHARE = 256, 1 << 23
 
 
 @dataclass
@@ -132,33 +138,41 @@ def numbers(table: pa.Table, name: str) -> np.ndarray:
     return flat(table, name).to_numpy(zero_copy_only=False)
 
 
-def shared_anchors(texts: DataFrame, rule: Rule, buckets: int) -> DataFrame:
-    """``row_key`` and ``grams``: the anchors of a document that also occur elsewhere."""
+def shared_anchors(texts: DataFrame, rule: Rule, buckets: int, most: int) -> DataFrame:
+    """``row_key`` and ``grams``: the anchors of a document that also occur elsewhere. Rows
+    without a key list the hot anchors, those with more than ``most`` passages; passages are
+    counted once per batch."""
     def ask(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        grams, rows = [], []
+        grams, rows, sums = [], [], []
         for first, data, offsets in text_blocks(batch.column("text")):
             symbols = rule.symbols(data, offsets)
-            start, _, gram = anchor_runs(symbols, rule)
+            start, last, gram = anchor_runs(symbols, rule)
+            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(symbols.values, dtype=np.uint64)])
             grams.append(gram)
             rows.append(symbols.text[start] + first)
-        gram, row = np.concatenate(grams), np.concatenate(rows)
+            sums.append(total[last + rule.window] - total[start] if len(start) else gram)
+        gram, row, content = np.concatenate(grams), np.concatenate(rows), np.concatenate(sums)
+        content = content[np.lexsort((content, gram))]
         order = np.lexsort((row, gram))
         gram, row = gram[order], row[order]
         new = np.concatenate([[True], gram[1:] != gram[:-1]])[:len(gram)]
         other = np.concatenate([[True], row[1:] != row[:-1]])[:len(gram)]
         group = np.cumsum(new) - 1
         texts_of, places_of = np.bincount(group, other | new), np.bincount(group)
+        different = np.concatenate([[True], content[1:] != content[:-1]])[:len(gram)] | new
+        passages = np.bincount(group, different).astype(np.int64)[group]
         known = ((places_of if rule.within else texts_of) > 1)[group] if len(gram) else new
         # One document asks for each anchor; the others of the batch already know.
         keep = new | (known & other)
-        gram, known, asks = gram[keep], known[keep], new[keep]
+        gram, known, asks, passages = gram[keep], known[keep], new[keep], passages[keep]
         key = batch.column("row_key").to_numpy()[row[keep]]
         bucket = np.where(asks, gram % np.uint64(buckets), key.astype(np.uint64) % np.uint64(buckets))
         yield in_buckets(bucket, {"row_key": pa.array(key), "gram": pa.array(gram.view(np.int64)),
-                                  "known": pa.array(known), "asks": pa.array(asks)})
+                                  "known": pa.array(known), "asks": pa.array(asks), "passages": pa.array(passages)})
 
     def answer(table: pa.Table) -> pa.Table:
-        key, gram, known, asks = (numbers(table, c) for c in ("row_key", "gram", "known", "asks"))
+        key, gram, known, asks, passages = (numbers(table, c) for c in ("row_key", "gram", "known", "asks", "passages"))
+        hot = gram[:0]
         asking = np.flatnonzero(asks)
         order = asking[np.argsort(gram[asking], kind="stable")]
         start = np.flatnonzero(np.concatenate([[True], gram[order][1:] != gram[order][:-1]])[:len(order)])
@@ -166,20 +180,25 @@ def shared_anchors(texts: DataFrame, rule: Rule, buckets: int) -> DataFrame:
         if len(start):
             known = known.copy()
             known[order] = np.repeat(np.logical_or.reduceat(known[order], start) | (size > 1), size)
+            hot = gram[order[start]][np.add.reduceat(passages[order], start) > most]
         found = np.flatnonzero(known)
-        home = key[found].astype(np.uint64) % np.uint64(buckets)
-        return pa.Table.from_batches([in_buckets(home, {"row_key": pa.array(key[found]), "gram": pa.array(gram[found])})])
+        key, gram = np.concatenate([key[found], hot]), np.concatenate([gram[found], hot])
+        is_hot = np.arange(len(key)) >= len(found)
+        return pa.Table.from_batches([in_buckets(key.astype(np.uint64) % np.uint64(buckets), {
+            "row_key": pa.array(key), "gram": pa.array(gram), "hot": pa.array(is_hot)})])
 
     def collect(table: pa.Table) -> pa.Table:
-        key, gram = numbers(table, "row_key"), numbers(table, "gram")
+        key, gram, is_hot = (numbers(table, c) for c in ("row_key", "gram", "hot"))
+        hot, key, gram = gram[is_hot], key[~is_hot], gram[~is_hot]
         order = np.argsort(key, kind="stable")
         present, start = np.unique(key[order], return_index=True)
-        ends = pa.array(np.append(start, len(order)).astype(np.int32))
-        return pa.table({"row_key": pa.array(present), "grams": pa.ListArray.from_arrays(ends, pa.array(gram[order]))})
+        ends = pa.array(np.concatenate([start, [len(order), len(order) + len(hot)]]).astype(np.int32))
+        return pa.table({"row_key": pa.array([*present.tolist(), None], pa.int64()),
+                         "grams": pa.ListArray.from_arrays(ends, pa.array(np.concatenate([gram[order], hot])))})
 
     asked = map_batches(texts.select("row_key", "text"), ask,
-                        "bucket int, row_key array<long>, gram array<long>, known array<boolean>, asks array<boolean>")
-    answers = asked.groupBy("bucket").applyInArrow(answer, "bucket int, row_key array<long>, gram array<long>")
+                        "bucket int, row_key array<long>, gram array<long>, known array<boolean>, asks array<boolean>, passages array<long>")
+    answers = asked.groupBy("bucket").applyInArrow(answer, "bucket int, row_key array<long>, gram array<long>, hot array<boolean>")
     return answers.groupBy("bucket").applyInArrow(collect, "row_key long, grams array<long>")
 
 
@@ -197,6 +216,8 @@ def seen_before(passages: list[bytes], doc: np.ndarray, key: np.ndarray, start:
 def earlier_windows(texts: DataFrame, anchors: DataFrame, rule: Rule, buckets: int) -> DataFrame:
     """``row_key``, ``start`` and ``end``: runs of symbols covered by windows seen earlier."""
     width = rule.window
+    hot = anchors.where("row_key is null").select(F.explode("grams").alias("gram")).toPandas()["gram"].to_numpy(np.int64)
+    shared_hot = texts.sparkSession.sparkContext.broadcast(np.sort(hot).view(np.uint64))
 
     def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         batch = batch.sort_by([("doc_id", "ascending"), ("row_key", "ascending")])
@@ -213,8 +234,16 @@ def earlier_windows(texts: DataFrame, anchors: DataFrame, rule: Rule, buckets: i
             start, last, gram, text = start[use], last[use], gram[use], text[use]
             if not len(start):
                 continue
+            single = np.isin(gram, shared_hot.value)
+            count = np.where(single, last - start + 1, 1)
+            run = np.repeat(np.arange(len(start)), count)
+            start = start[run] + np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+            single, gram, text = single[run], gram[run], text[run]
+            last = np.where(single, start, last[run])
             begins = np.searchsorted(symbols.text, text - first)
             passages = [symbols.raw[a:b + width].tobytes() for a, b in zip(start.tolist(), last.tolist())]
+            whole = np.array([zlib.crc32(passages[i]) for i in np.flatnonzero(single).tolist()], np.uint64)
+            gram[single] = mix(gram[single] + whole)
             done = seen_before(passages, ids[text], keys[text], start - begins, rule.within, earliest)
             key = keys[text]
             bucket = np.where(done, key.astype(np.uint64) % np.uint64(buckets), gram % np.uint64(buckets))
@@ -267,7 +296,7 @@ def repeated_spans(docs: DataFrame, rule: Rule) -> DataFrame:
     ranked = texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(FIRST_ID)))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
-    anchors = staged(shared_anchors(texts, rule, buckets), "shared-anchors")
+    anchors = staged(shared_anchors(texts, rule, buckets, max(HOT_PASSAGES, size // HOT_SHARE)), "shared-anchors")
     spans = earlier_windows(ranked, anchors, rule, buckets).groupBy("row_key").agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
     return texts.join(staged(spans, "repeated-spans"), "row_key", "left").drop("row_key")

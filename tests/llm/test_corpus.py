@@ -1,5 +1,6 @@
 """The corpus operators against brute force, on small rows made up for the tests."""
 
+import dataclasses
 import hashlib
 import os
 import random
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from starforge.llm import bpe, byte_dedup, decontaminate, exact_dedup, lm_score, near_dedup, substring_dedup, token_files, toxicity
+from starforge.llm import bpe, byte_dedup, decontaminate, exact_dedup, lm_score, near_dedup, repeats, substring_dedup, token_files, toxicity
 from starforge.llm import quality as quality_module
 from starforge.llm.attention import Attention, score_sequences
 
@@ -182,6 +183,28 @@ def test_repeated_words(docs, rows):
     assert ordered(map(tuple, substring_dedup.without_repeated_words(docs).collect())) == ordered(expected)
 
 
+def test_no_task_holds_all_passages_of_a_frequent_line(spark):
+    """Texts made up for the test: one line in ever different surroundings, some of them repeated."""
+    pick = random.Random(7)
+    word = lambda: "".join(pick.choices("abcdefghij", k=4))
+    line, rows = " ".join(word() for _ in range(10)), []
+    for i in range(1500):
+        rows.append((i, " ".join([*(word() for _ in range(15)), line, *(word() for _ in range(15))])))
+    rows += [(2000 + i, f"{word()} {rows[i][1][20:-20]} {word()}") for i in range(0, 1500, 50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for rule, cut in ((substring_dedup.EARLIER_START, str.split), (byte_dedup.EARLIER_DOCUMENT, str)):
+        def bounded(passages, resolve=rule.resolve):
+            assert np.unique(passages.gram, return_counts=True)[1].max() <= 256
+            return resolve(passages)
+        first, expected = {}, {}
+        for i, text in rows:
+            symbols = cut(text)
+            windows = [tuple(symbols[k:k + rule.window]) for k in range(len(symbols) - rule.window + 1)]
+            expected[i] = {b for k, w in enumerate(windows) if first.setdefault(w, i) < i for b in range(k, k + rule.window)}
+        found = repeats.repeated_spans(docs, dataclasses.replace(rule, resolve=bounded)).collect()
+        assert {r["doc_id"]: {b for s in r["spans"] or [] for b in range(s["start"], s["end"])} for r in found} == expected
+
+
 def test_word_counts_behind_the_language_model(docs, rows):
     held = lambda i: i is not None and zlib.crc32(str(i).encode()) % 10 == 0
     texts = [(i, [*BLANK_WORDS.findall(lower(t)), "\n"]) for i, t, *_ in rows]
