@@ -22,22 +22,25 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 HOP = 8
 #: The tree over the roots of all languages; languages are numbered from 1.
 TOP = 0
-NODE = """tree long, level int, pos long, siblings array<struct<before: string, after: string>>,
-          up_tree long, up_level int, up_pos long, up_digest string"""
-FOLD = "aggregate({way}, {digest}, (low, side) -> sha2(concat(side.before, low, side.after), 256))"
-MET = "concat_ws('', transform({way}, side -> concat(side.before, side.after)))"
+NODE = """tree long, level int, pos long, doc_id long, digest binary, claimed binary, siblings array<binary>,
+          up_tree long, up_level int, up_pos long, up_digest binary"""
+#: A node's number tells on which side each sibling on its way stands.
+FOLD = """aggregate(transform(n.siblings, (s, i) -> struct(lower(hex(s)) AS digest, shiftright(n.pos, i) % 2 = 1 AS first)), {low},
+                    (low, s) -> sha2(if(s.first, concat(s.digest, low), concat(low, s.digest)), 256))"""
+MET = "array_join(transform(n.siblings, s -> lower(hex(s))), '')"
 #: Up from every leaf at once: fold the digest that was claimed, and append the siblings met.
 CLIMB_SQL = f"""
 WITH RECURSIVE climb AS (
-  SELECT l.leaf_no, {FOLD.format(way="n.siblings", digest="l.claimed")} AS folded,
-         {MET.format(way="n.siblings")} AS proof, n.up_tree, n.up_level, n.up_pos
-  FROM {{leaves}} l JOIN {{nodes}} n ON l.tree = n.tree AND l.pos = n.pos AND n.level = 0
+  SELECT n.tree, n.doc_id, n.digest, {FOLD.format(low="lower(hex(n.claimed))")} AS folded,
+         unhex({MET}) AS proof, n.up_tree, n.up_level, n.up_pos
+  FROM {{nodes}} n WHERE n.level = 0 AND n.claimed IS NOT NULL
   UNION ALL
-  SELECT c.leaf_no, {FOLD.format(way="n.siblings", digest="c.folded")},
-         concat(c.proof, {MET.format(way="n.siblings")}), n.up_tree, n.up_level, n.up_pos
+  SELECT c.tree, c.doc_id, c.digest, {FOLD.format(low="c.folded")},
+         concat(c.proof, unhex({MET})), n.up_tree, n.up_level, n.up_pos
   FROM climb c JOIN {{nodes}} n ON c.up_tree = n.tree AND c.up_level = n.level AND c.up_pos = n.pos
 )
-SELECT leaf_no, folded AS folded_root, sha2(proof, 256) AS proof_sha256 FROM climb WHERE up_tree IS NULL
+SELECT tree, doc_id, lower(hex(digest)) AS leaf, folded AS folded_root, sha2(lower(hex(proof)), 256) AS proof_sha256
+FROM climb WHERE up_tree IS NULL
 """
 
 
@@ -50,42 +53,47 @@ def record_digest(columns: dict[str, Column]) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
+def parent(nodes: list[bytes]) -> bytes:
+    return hashlib.sha256("".join(node.hex() for node in nodes).encode()).digest()
+
+
 def hops(nodes: DataFrame, level: int) -> DataFrame:
-    """Node rows for one stored level of all trees; ``nodes`` has tree, pos, size and digest,
-    where size counts the tree's nodes on that level."""
+    """Node rows for one stored level of all trees; ``size`` counts the tree's nodes on it."""
     def linked(table: pa.Table) -> pa.Table:
         table = table.sort_by("pos")
         tree, size, first = table["tree"][0].as_py(), table["size"][0].as_py(), table["pos"][0].as_py()
         row = table["digest"].to_pylist()
-        ways = [[] for _ in row]
-        at, step = list(range(len(row))), 0
+        ways, step = [[] for _ in row], 0
         while step < HOP and size > 1:
-            for way, i in zip(ways, at):
-                other = row[i ^ 1] if i ^ 1 < len(row) else ""
-                way.append({"before": other, "after": ""} if i & 1 else {"before": "", "after": other})
-            row = [hashlib.sha256("".join(row[i:i + 2]).encode()).hexdigest() for i in range(0, len(row), 2)]
-            at, size, step = [i >> 1 for i in at], (size + 1) // 2, step + 1
+            row.append(b"")  # beside a last node that has no sibling
+            for i, way in enumerate(ways):
+                way.append(row[i >> step ^ 1])
+            row.pop()
+            row = [parent(row[i:i + 2]) for i in range(0, len(row), 2)]
+            size, step = (size + 1) // 2, step + 1
         if size > 1:
             up = (tree, level + 1, first >> HOP)
         else:
             up = (None, None, None) if tree == TOP else (TOP, 0, tree - 1)
-        fixed = dict(zip(("up_tree", "up_level", "up_pos"), up)) | {"level": level, "up_digest": row[0]}
-        return pa.Table.from_pylist([{"tree": tree, "pos": first + i, "siblings": way, **fixed}
-                                     for i, way in enumerate(ways)], schema=SCHEMA)
+        same = {"level": level, "up_tree": up[0], "up_level": up[1], "up_pos": up[2], "up_digest": row[0]}
+        columns = {name: pa.array([value] * len(ways), NODE_SCHEMA.field(name).type) for name, value in same.items()}
+        columns["siblings"] = pa.array(ways, pa.list_(pa.binary()))
+        return pa.table([columns[name] if name in columns else table[name] for name in NODE_SCHEMA.names], schema=NODE_SCHEMA)
 
     return nodes.withColumn("block", F.shiftright("pos", HOP)).groupBy("tree", "block").applyInArrow(linked, NODE)
 
 
-SCHEMA = pa.schema([
-    ("tree", pa.int64()), ("level", pa.int32()), ("pos", pa.int64()),
-    ("siblings", pa.list_(pa.struct([("before", pa.string()), ("after", pa.string())]))),
-    ("up_tree", pa.int64()), ("up_level", pa.int32()), ("up_pos", pa.int64()), ("up_digest", pa.string())])
+NODE_SCHEMA = pa.schema([
+    ("tree", pa.int64()), ("level", pa.int32()), ("pos", pa.int64()), ("doc_id", pa.int64()), ("digest", pa.binary()),
+    ("claimed", pa.binary()), ("siblings", pa.list_(pa.binary())),
+    ("up_tree", pa.int64()), ("up_level", pa.int32()), ("up_pos", pa.int64()), ("up_digest", pa.binary())])
 
 
 def build_levels(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All stored node rows above ``leaves`` (tree, pos, size, digest), and the tops of their
-    trees: ``up_tree``, ``up_pos``, ``up_digest``."""
+    """All stored node rows above ``leaves`` (tree, pos, size, doc_id, digest, claimed), and the
+    tops of their trees: ``up_tree``, ``up_pos``, ``up_digest``."""
     levels, nodes, tops = [], leaves, None
+    inner_nodes = [F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("binary").alias("claimed")]
     while True:
         rows = staged(hops(nodes, len(levels)), "manifest-level")
         levels.append(rows)
@@ -97,7 +105,7 @@ def build_levels(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
         if inner.isEmpty():
             break
         sizes = inner.groupBy("tree").agg(F.count("*").alias("size"))
-        nodes = inner.select("tree", F.col("up_pos").alias("pos"), F.col("up_digest").alias("digest")).join(sizes, "tree")
+        nodes = inner.select("tree", F.col("up_pos").alias("pos"), F.col("up_digest").alias("digest"), *inner_nodes).join(sizes, "tree")
     for rows in levels[1:]:
         levels[0] = levels[0].unionByName(rows)
     return levels[0], tops
@@ -117,26 +125,27 @@ def audited(docs: DataFrame, claims: dict[str, Column] | None = None) -> DataFra
     """
     spark = docs.sparkSession
     own = {name: F.col(name) for name in FIELDS}
-    rows = staged(docs.select("doc_id", "lang", record_digest(own).alias("leaf"),
-                              record_digest(own | (claims or {})).alias("claimed")), "manifest-rows")
-    rows = staged(ordinal(rows, ["lang", "doc_id", "leaf", "claimed"], "leaf_no"), "manifest-leaves")
+    rows = staged(docs.select(F.col("doc_id").cast("long"), "lang", F.unhex(record_digest(own)).alias("digest"),
+                              F.unhex(record_digest(own | (claims or {}))).alias("claimed")), "manifest-rows")
+    rows = ordinal(rows, ["lang", "doc_id", "digest", "claimed"], "leaf_no")
     languages = rows.groupBy("lang").agg(F.min("leaf_no").alias("first"), F.count("*").alias("size"))
     trees = staged(ordinal(languages, ["lang"], "tree").withColumnRenamed("lang", "tree_lang"), "manifest-trees")
     leaves = rows.join(trees, F.col("lang").eqNullSafe(F.col("tree_lang"))).select(
-        "leaf_no", "doc_id", "leaf", "claimed", "tree", (F.col("leaf_no") - F.col("first")).alias("pos"), "size")
-    nodes, tops = build_levels(leaves.select("tree", "pos", "size", F.col("leaf").alias("digest")))
-    subroots = staged(tops.select((F.col("up_pos") + 1).alias("tree"), F.col("up_digest").alias("subroot")), "manifest-subroots")
-    upper, root = build_levels(subroots.select(F.lit(TOP).cast("long").alias("tree"), (F.col("tree") - 1).alias("pos"),
-                                               F.col("subroot").alias("digest")).crossJoin(
-                                                   subroots.agg(F.count("*").alias("size"))))
+        "tree", (F.col("leaf_no") - F.col("first")).alias("pos"), "size", "doc_id", "digest", "claimed")
+    nodes, tops = build_levels(leaves)
+    subroots = staged(tops.select((F.col("up_pos") + 1).alias("tree"), "up_digest"), "manifest-subroots")
+    upper, root = build_levels(subroots.select(
+        F.lit(TOP).cast("long").alias("tree"), (F.col("tree") - 1).alias("pos"), F.lit(None).cast("long").alias("doc_id"),
+        F.col("up_digest").alias("digest"), F.lit(None).cast("binary").alias("claimed")).crossJoin(subroots.agg(F.count("*").alias("size"))))
     limit = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(limit)
     spark.conf.set(limit, "-1")
     try:
-        climbed = staged(spark.sql(CLIMB_SQL, leaves=leaves, nodes=nodes.unionByName(upper)), "manifest-climb")
+        climbed = staged(spark.sql(CLIMB_SQL, nodes=nodes.unionByName(upper)), "manifest-climb")
     finally:
         spark.conf.set(limit, before)
-    return (leaves.join(subroots, "tree").join(climbed, "leaf_no")
-            .crossJoin(F.broadcast(root.select(F.col("up_digest").alias("root"))))
+    digest = F.lower(F.hex("up_digest"))
+    return (climbed.join(subroots.select("tree", digest.alias("subroot")), "tree")
+            .crossJoin(F.broadcast(root.select(digest.alias("root"))))
             .select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root",
                     (F.col("folded_root") == F.col("root")).alias("verified")))
