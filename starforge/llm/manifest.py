@@ -3,13 +3,14 @@
 Each document is a leaf. The leaves of a language, in the order of ``doc_id``, form a binary
 tree, and the roots of the languages form a last one whose root stands for the whole table.
 Trees are stored as node rows that link upwards. A row leads ``HOP`` levels up and carries
-the siblings on that way, so a recursive query reaches the root of 10**12 documents in five or
-six joins, each with a table 256 times smaller than the last.
+the siblings on that way, so a recursive query reaches the root of 10**12 documents in four
+joins. Only the nodes above the lowest rows are joined: one for every 4096 documents.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from starforge.llm.tables import staged
 from starforge.operators.keys import ordinal
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
-HOP = 8
+HOP = 12
 #: The tree over the roots of all languages; languages are numbered from 1.
 TOP = 0
 NODE = """tree long, level int, pos long, doc_id long, digest binary, claimed binary, siblings array<binary>,
@@ -33,7 +34,7 @@ CLIMB_SQL = f"""
 WITH RECURSIVE climb AS (
   SELECT n.tree, n.doc_id, n.digest, {FOLD.format(low="lower(hex(n.claimed))")} AS folded,
          unhex({MET}) AS proof, n.up_tree, n.up_level, n.up_pos
-  FROM {{nodes}} n WHERE n.level = 0 AND n.claimed IS NOT NULL
+  FROM {{leaves}} n
   UNION ALL
   SELECT c.tree, c.doc_id, c.digest, {FOLD.format(low="c.folded")},
          concat(c.proof, unhex({MET})), n.up_tree, n.up_level, n.up_pos
@@ -89,9 +90,9 @@ NODE_SCHEMA = pa.schema([
     ("up_tree", pa.int64()), ("up_level", pa.int32()), ("up_pos", pa.int64()), ("up_digest", pa.binary())])
 
 
-def build_levels(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All stored node rows above ``leaves`` (tree, pos, size, doc_id, digest, claimed), and the
-    tops of their trees: ``up_tree``, ``up_pos``, ``up_digest``."""
+def build_levels(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """The stored levels of node rows from ``leaves`` (tree, pos, size, doc_id, digest, claimed)
+    on, and the tops of their trees: ``up_tree``, ``up_pos``, ``up_digest``."""
     levels, nodes, tops = [], leaves, None
     inner_nodes = [F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("binary").alias("claimed")]
     while True:
@@ -106,9 +107,7 @@ def build_levels(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
             break
         sizes = inner.groupBy("tree").agg(F.count("*").alias("size"))
         nodes = inner.select("tree", F.col("up_pos").alias("pos"), F.col("up_digest").alias("digest"), *inner_nodes).join(sizes, "tree")
-    for rows in levels[1:]:
-        levels[0] = levels[0].unionByName(rows)
-    return levels[0], tops
+    return levels, tops
 
 
 def audited(docs: DataFrame, claims: dict[str, Column] | None = None) -> DataFrame:
@@ -132,7 +131,7 @@ def audited(docs: DataFrame, claims: dict[str, Column] | None = None) -> DataFra
     trees = staged(ordinal(languages, ["lang"], "tree").withColumnRenamed("lang", "tree_lang"), "manifest-trees")
     leaves = rows.join(trees, F.col("lang").eqNullSafe(F.col("tree_lang"))).select(
         "tree", (F.col("leaf_no") - F.col("first")).alias("pos"), "size", "doc_id", "digest", "claimed")
-    nodes, tops = build_levels(leaves)
+    levels, tops = build_levels(leaves)
     subroots = staged(tops.select((F.col("up_pos") + 1).alias("tree"), "up_digest"), "manifest-subroots")
     upper, root = build_levels(subroots.select(
         F.lit(TOP).cast("long").alias("tree"), (F.col("tree") - 1).alias("pos"), F.lit(None).cast("long").alias("doc_id"),
@@ -141,7 +140,7 @@ def audited(docs: DataFrame, claims: dict[str, Column] | None = None) -> DataFra
     before = spark.conf.get(limit)
     spark.conf.set(limit, "-1")
     try:
-        climbed = staged(spark.sql(CLIMB_SQL, nodes=nodes.unionByName(upper)), "manifest-climb")
+        climbed = staged(spark.sql(CLIMB_SQL, leaves=levels[0], nodes=reduce(DataFrame.unionByName, levels[1:] + upper)), "manifest-climb")
     finally:
         spark.conf.set(limit, before)
     digest = F.lower(F.hex("up_digest"))

@@ -5,7 +5,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.llm.manifest import audited
+from starforge.llm import manifest
 
 DDL = "doc_id long, text string, lang string, source string, n_chars long, tree string, leaf long"
 
@@ -62,9 +62,10 @@ def rows_of(n, lang):
     rows_of(700, "de") + rows_of(1, "é") + rows_of(256, None) + rows_of(3, "") + [(None, None, None, None, None, None, None)]
     + [(9, "twin", "de", "a", 4, "x", 0)] * 3,
 ], ids=["empty", "one", "one language", "odd rows"])
-def test_every_leaf_folds_to_the_root_of_a_plain_tree(spark, rows):
+def test_every_leaf_folds_to_the_root_of_a_plain_tree(spark, monkeypatch, rows):
+    monkeypatch.setattr(manifest, "HOP", 4)  # so that these few rows need several levels
     docs = spark.createDataFrame(rows, DDL)
-    found = audited(docs.repartition(5), {"n_chars": F.when(F.col("doc_id") % 2 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))})
+    found = manifest.audited(docs.repartition(5), {"n_chars": F.when(F.col("doc_id") % 2 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))})
     want = expected(rows, lambda r: r[4] + 1 if r[4] is not None and r[0] is not None and r[0] % 2 == 0 else r[4])
     key = lambda r: tuple(map(str, r))
     assert sorted((tuple(r) for r in found.collect()), key=key) == sorted(want, key=key)
