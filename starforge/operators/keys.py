@@ -9,10 +9,15 @@ The tagged rows feed both the counts and the numbering. Spark would compute them
 bounds sampled from shuffled input can differ between the two computations. So the
 tagged rows are checkpointed to the shared checkpoint folder first: both uses then read
 the same partitions, and a lost executor cannot renumber them.
+
+Where the order starts with a whole number that few rows share, ``rank_by_number`` needs
+neither the sampling nor the checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +59,33 @@ def ordinal(df: DataFrame, order: list[str | Column], name: str, partitions: int
     )
 
 
+def running_total(df: DataFrame, order: list[str], weight: Column, name: str, bits: int = 16) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over all rows that come earlier in ``order``.
+
+    ``order`` starts with a whole number that few rows share, such as a record number or a
+    surrogate key. Rows whose number agrees but for its last ``bits`` bits form a bucket. Only
+    the buckets' sums are added up in one place, and each row adds what stands before it in its
+    own bucket, so rows move once and are never written. The bucket follows from the row
+    alone, so a task that is repeated gives the same result.
+    """
+    bucket = F.shiftright(F.col(order[0]).cast("long"), bits)
+    sums = df.groupBy(bucket.alias("_its")).agg(F.sum(weight).alias("_sum"))
+    before = Window.orderBy("_its").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select("_its", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    earlier = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = df.withColumn("_bucket", bucket).withColumn("_within", F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
+    return placed.join(sums, F.col("_bucket").eqNullSafe(F.col("_its"))).withColumn(
+        name, (F.col("_before") + F.col("_within")).cast("long")).drop("_bucket", "_within", "_its", "_before")
+
+
+def rank_by_number(df: DataFrame, order: list[str], name: str, bits: int = 16) -> DataFrame:
+    """Add ``name`` = 1..n by ``order``, which starts with a whole number that few rows share.
+
+    Gives the same keys as ``ordinal`` without writing the rows, see ``running_total``.
+    """
+    return running_total(df, order, F.lit(1), name, bits).withColumn(name, F.col(name) + 1)
+
+
 def ordinal_within(df: DataFrame, groups: list[str], order: list[str | Column], name: str,
                    partitions: int | None = None) -> DataFrame:
     """``name`` = 1..n within each group of ``groups``, by ``order``.
@@ -81,13 +113,14 @@ def max_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def continue_keys(rows: DataFrame, existing: DataFrame, existing_key: str,
-                  order: list[str | Column], name: str) -> DataFrame:
+                  order: list[str | Column], name: str, number: Callable[..., DataFrame] = ordinal) -> DataFrame:
     """Number ``rows`` max(existing_key) + 1, + 2, ... by ``order``.
 
-    The maximum is a one-row aggregate, joined as a broadcast constant.
+    ``number`` is ``ordinal`` or, where its conditions hold, ``rank_by_number``. The maximum is a
+    one-row aggregate, joined as a broadcast constant.
     """
     top = existing.agg(F.coalesce(F.max(existing_key), F.lit(0)).cast("long").alias("_top"))
-    numbered = ordinal(rows, order, "_rank")
+    numbered = number(rows, order, "_rank")
     return (
         numbered.crossJoin(F.broadcast(top))
         .withColumn(name, F.col("_top") + F.col("_rank"))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.compare import changed_columns
-from starforge.operators.keys import continue_keys
+from starforge.operators.keys import continue_keys, rank_by_number
 from starforge.plans.model import OPEN_END, DimensionSpec
 
 
@@ -84,7 +84,8 @@ def classify(stored: DataFrame, batch: DataFrame, spec: DimensionSpec,
 
 def _insert_rows(rows: DataFrame, stored: DataFrame, spec: DimensionSpec, as_of: str,
                  order: list) -> DataFrame:
-    keyed = continue_keys(rows, stored, spec.surrogate, order, spec.surrogate)
+    """``order`` starts with the number of a batch line."""
+    keyed = continue_keys(rows, stored, spec.surrogate, order, spec.surrogate, rank_by_number)
     return keyed.withColumns({
         spec.effective: F.lit(as_of).cast("date"),
         spec.expiration: F.lit(OPEN_END).cast("date"),
@@ -117,9 +118,10 @@ def scd2_merge(stored: DataFrame, batch: DataFrame, spec: DimensionSpec, as_of:
         })
         .select(*spec.columns)
     )
-    inserts = report.where(F.col("change_type") != "matched").withColumn(
-        "_is_update", (F.col("change_type") == "updated").cast("int"))
-    inserted = _insert_rows(inserts, stored, spec, as_of, ["_is_update", order, *spec.keys])
+    # Above all new keys, each group in the order of its lines.
+    place = F.when(F.col("change_type") == "updated", F.lit(1 << 62)).otherwise(F.lit(0)) + F.col(order)
+    inserts = report.where(F.col("change_type") != "matched").withColumn("_place", place)
+    inserted = _insert_rows(inserts, stored, spec, as_of, ["_place", *spec.keys])
     return MergeResult(kept.unionByName(inserted), report)
 
 
@@ -168,7 +170,7 @@ def scd1_merge(stored: DataFrame, batch: DataFrame, spec: DimensionSpec,
         {t: F.when(F.col("_seen"), F.col(f"_new_{t}")).otherwise(F.col(t)) for t in spec.tracked}
     ).select(*spec.columns)
     fresh = batch.join(stored.select(*spec.keys), list(spec.keys), "left_anti")
-    inserted = continue_keys(fresh, stored, spec.surrogate, [order, *spec.keys], spec.surrogate)
+    inserted = continue_keys(fresh, stored, spec.surrogate, [order, *spec.keys], spec.surrogate, rank_by_number)
     report = batch.join(stored.select(*spec.keys, *[F.col(t).alias(f"_old_{t}") for t in spec.tracked],
                                       F.lit(True).alias("_stored")), list(spec.keys), "left").select(
         *spec.keys, order,

@@ -26,7 +26,7 @@ from starforge.operators.clean import (
     keep_first,
     markers_to_null,
 )
-from starforge.operators.keys import ordinal
+from starforge.operators.keys import rank_by_number
 from starforge.plans.model import (
     COST_FEED_COLUMNS,
     COST_MEASURES,
@@ -165,7 +165,7 @@ def distinct_dates(clean_cost: DataFrame) -> DataFrame:
 
 def dim_date_rows(clean_cost: DataFrame) -> DataFrame:
     """DateID (rank of first appearance), Year, Quarter, Month, Day; plus first_record_no."""
-    return ordinal(distinct_dates(clean_cost), ["first_record_no"], "DateID").select(
+    return rank_by_number(distinct_dates(clean_cost), ["first_record_no"], "DateID").select(
         "DateID", "Year", "Quarter", "Month", "Day", "first_record_no"
     )
 

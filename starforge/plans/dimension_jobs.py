@@ -14,6 +14,7 @@ from starforge.functions import parse_digits
 from starforge.operators.clean import keep_first
 from starforge.operators.keys import continue_keys as number_above, max_key as largest_key
 from starforge.operators.scd import (
+    classify,
     current_snapshot,
     initial_insert,
     integrity_violations,
@@ -229,8 +230,7 @@ def scd_change_report(spark: SparkSession, data_dir: str, year: int = 2019) -> D
     """Every batch key of the three versioned dimensions as new, matched or updated."""
     reports = None
     for name, spec in SPECS.items():
-        _, report = scd2_merge(stored_dimension(spark, data_dir, spec), _batch(spark, data_dir, spec, year),
-                               spec, year_end(year))
+        report = classify(stored_dimension(spark, data_dir, spec), _batch(spark, data_dir, spec, year), spec)
         rows = report.select(F.lit(name).alias("dimension"), "first_record_no", "change_type", "changed_columns")
         reports = rows if reports is None else reports.unionByName(rows)
     path = f"{new_run_folder(spark, 'change-report')}/report"

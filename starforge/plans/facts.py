@@ -12,10 +12,10 @@ their smallest GeographicID, which is the one the tie-break keeps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.operators.keys import ordinal
+from starforge.operators.keys import ordinal, rank_by_number, running_total
 from starforge.plans.model import COST_MEASURES, FINANCIAL_MEASURES, WAGE_MEASURES
 
 
@@ -32,17 +32,25 @@ def _latest(order_key: str) -> F.Column:
 def fact_financial_coarse(staging: DataFrame, dates: DataFrame, hospitals: DataFrame,
                           places: DataFrame) -> DataFrame:
     """Per hospital name the staging row with the latest date of its year, joined to every
-    current hospital of that name and every place of its state; ID by (HospitalID, GeographicID)."""
+    current hospital of that name and every place of its state; ID by (HospitalID, GeographicID).
+
+    IDs follow from running counts of places over the hospitals, taken before the rows are
+    multiplied, so the many resulting rows are neither sorted nor moved.
+    """
     paired = staging.join(_year_top_date(dates, "Date_Key"), "Year")
     kept = paired.groupBy("HospitalName").agg(
         F.max_by(F.struct("StateCode", "Date_Key", *FINANCIAL_MEASURES), _latest("Date_Key")).alias("k")
     ).select("HospitalName", "k.*")
     current = hospitals.where(F.col("IsCurrent") == F.lit(True)).select("HospitalID", "Hospital_Name")
     with_hospital = kept.join(current, kept.HospitalName == current.Hospital_Name)
-    state_places = places.select("GeographicID", "State_Code")
-    facts = with_hospital.join(state_places, with_hospital.StateCode == state_places.State_Code)
-    return ordinal(facts, ["HospitalID", "GeographicID"], "ID").select(
-        "ID", "HospitalID", "GeographicID", "Date_Key", *FINANCIAL_MEASURES)
+    in_state = Window.partitionBy("State_Code")
+    state_places = places.where(F.col("State_Code").isNotNull()).select(
+        "GeographicID", "State_Code", F.row_number().over(in_state.orderBy("GeographicID")).alias("_rank"))
+    # One row per state: the number of its places.
+    sizes = state_places.groupBy(F.col("State_Code").alias("StateCode")).agg(F.count(F.lit(1)).alias("_places"))
+    placed = running_total(with_hospital.join(F.broadcast(sizes), "StateCode"), ["HospitalID"], F.col("_places"), "_earlier")
+    facts = placed.join(state_places, placed.StateCode == state_places.State_Code)
+    return facts.select((F.col("_earlier") + F.col("_rank")).alias("ID"), "HospitalID", "GeographicID", "Date_Key", *FINANCIAL_MEASURES)
 
 
 def fact_demographic_coarse(staging: DataFrame, occupations: DataFrame, dates: DataFrame) -> DataFrame:
@@ -54,7 +62,7 @@ def fact_demographic_coarse(staging: DataFrame, occupations: DataFrame, dates: D
     kept = joined.groupBy("DemographicID").agg(
         F.max_by(F.struct("DateID", *WAGE_MEASURES), _latest("DateID")).alias("k")
     ).select("DemographicID", "k.*")
-    return ordinal(kept, ["DemographicID"], "ID").select("ID", "DemographicID", "DateID", *WAGE_MEASURES)
+    return rank_by_number(kept, ["DemographicID"], "ID").select("ID", "DemographicID", "DateID", *WAGE_MEASURES)
 
 
 def fact_health_care_cost_coarse(staging: DataFrame, hospitals: DataFrame, places: DataFrame,
@@ -72,7 +80,7 @@ def fact_health_care_cost_coarse(staging: DataFrame, hospitals: DataFrame, place
     kept = joined.groupBy("HospitalID").agg(
         F.max_by(F.struct("GeographicID", "DateID", *COST_MEASURES), _latest("DateID")).alias("k")
     ).select("HospitalID", "k.*")
-    return ordinal(kept, ["HospitalID"], "ID").select(
+    return rank_by_number(kept, ["HospitalID"], "ID").select(
         "ID", "HospitalID", "GeographicID", "DateID", *COST_MEASURES)
 
 

@@ -22,7 +22,7 @@ from starforge.operators.clean import (
     keep_first,
     markers_to_null as null_markers_in,
 )
-from starforge.operators.keys import ordinal
+from starforge.operators.keys import rank_by_number
 from starforge.plans import batches
 from starforge.plans import sql_parts as _sql
 from starforge.plans.model import (
@@ -172,7 +172,7 @@ def composite_key_label(spark: SparkSession, data_dir: str, year: int = 2022) ->
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cleaned wage lines of every drop numbered 1..n by record_no, without gaps."""
     clean = batches.wage_lines_without_fill(read_wage_lines(spark, data_dir))
-    return ordinal(clean.select("record_no"), ["record_no"], "row_key")
+    return rank_by_number(clean.select("record_no"), ["record_no"], "row_key")
 
 
 # ---- validation --------------------------------------------------------------------------

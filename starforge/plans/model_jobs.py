@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.keys import ordinal
+from starforge.operators.keys import rank_by_number
 from starforge.plans import batches
 from starforge.plans import sql_parts as _sql
 from starforge.sources.feeds import read_cost_lines, read_wage_lines
@@ -133,7 +133,7 @@ def merge_cost_to_financial(spark: SparkSession, data_dir: str, year: int = 2022
     matching cost row instead of materialising the pairs.
     """
     clean = _clean_cost(spark, data_dir, year)
-    rows = ordinal(batches.financial_measurement_rows(clean), ["record_no"], "CostID")
+    rows = rank_by_number(batches.financial_measurement_rows(clean), ["record_no"], "CostID")
     dates = _with_calendar_date(batches.dim_date_rows(clean)).select("Date", F.col("DateID").alias("Date_Key"))
     left = rows.join(dates, "Date", "left")
     keys = ["NetIncome", "MedicaidCharges", "StandAloneCHIPCharges"]

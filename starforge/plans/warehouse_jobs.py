@@ -8,19 +8,21 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import same_multiset
 from starforge.plans import batches, facts
 from starforge.plans.model import (
     COST_MEASURES,
+    DIMENSION_TABLES,
     FACT_TABLES,
     FINANCIAL_MEASURES,
     STAGING_TABLES,
     WAGE_MEASURES,
     WAREHOUSE_TABLES,
 )
+from starforge.plans.publish import publish, published_table
 from starforge.plans.warehouse_load import (
     build_fact_tables as rebuild_facts,
     load_batch,
@@ -41,10 +43,11 @@ class LoadStopped(RuntimeError):
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str, years=(2019,), purpose: str = "warehouse",
-                     partitioned: dict[str, str] | None = None) -> Warehouse:
-    """A new warehouse with the drops of ``years`` applied in order."""
+                     partitioned: dict[str, str] | None = None, tables: list[str] | None = None) -> Warehouse:
+    """A new warehouse with the drops of ``years`` applied in order; with ``tables``, only these
+    and what they are built from."""
     wh = Warehouse(spark, new_run_folder(spark, purpose), partitioned=partitioned)
-    run_yearly_load(wh, read_cost_lines(spark, data_dir), read_wage_lines(spark, data_dir), years)
+    run_yearly_load(wh, read_cost_lines(spark, data_dir), read_wage_lines(spark, data_dir), years, tables=tables)
     return wh
 
 
@@ -118,43 +121,54 @@ def build_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_financial_coarse(spark: SparkSession, data_dir: str) -> DataFrame:
     """FinancialMeasurement as written by the initial load (coarse keying)."""
-    return loaded_warehouse(spark, data_dir, (2019,), "fact-fin").table("FinancialMeasurement")
+    return loaded_warehouse(spark, data_dir, (2019,), "fact-fin", tables=["FinancialMeasurement"]).table("FinancialMeasurement")
 
 
 def fact_demographic_coarse(spark: SparkSession, data_dir: str) -> DataFrame:
     """DemographicMeasurement as written by the initial load (coarse keying)."""
-    return loaded_warehouse(spark, data_dir, (2019,), "fact-dem").table("DemographicMeasurement")
+    return loaded_warehouse(spark, data_dir, (2019,), "fact-dem", tables=["DemographicMeasurement"]).table("DemographicMeasurement")
 
 
 def fact_health_care_cost_coarse(spark: SparkSession, data_dir: str) -> DataFrame:
     """HealthCareCost as written by the initial load (coarse keying)."""
-    return loaded_warehouse(spark, data_dir, (2019,), "fact-cost").table("HealthCareCost")
+    return loaded_warehouse(spark, data_dir, (2019,), "fact-cost", tables=["HealthCareCost"]).table("HealthCareCost")
+
+
+EXACT_FACTS = {
+    "FinancialMeasurement": (facts.fact_financial_exact, ("FinancialMeasurementStaging", "HospitalInfo", "GeographicInfo", "DateDimension")),
+    "DemographicMeasurement": (facts.fact_demographic_exact, ("DemographicMeasurementStaging", "OccupationalInfo", "DateDimension")),
+    "HealthCareCost": (facts.fact_health_care_cost_exact, ("HealthCareCostStaging", "HospitalInfo", "GeographicInfo", "DateDimension")),
+}
+
+
+def exact_fact(wh: Warehouse, name: str) -> DataFrame:
+    """A fact keyed exactly, from the stored staging table and dimensions."""
+    build, inputs = EXACT_FACTS[name]
+    return build(*[wh.table(table) for table in inputs])
 
 
 def exact_facts(wh: Warehouse) -> dict[str, DataFrame]:
-    """The three facts keyed exactly, from the stored staging tables and dimensions."""
-    h, g, d, o = (wh.table("HospitalInfo"), wh.table("GeographicInfo"), wh.table("DateDimension"),
-                  wh.table("OccupationalInfo"))
-    return {
-        "FinancialMeasurement": facts.fact_financial_exact(wh.table("FinancialMeasurementStaging"), h, g, d),
-        "DemographicMeasurement": facts.fact_demographic_exact(wh.table("DemographicMeasurementStaging"), o, d),
-        "HealthCareCost": facts.fact_health_care_cost_exact(wh.table("HealthCareCostStaging"), h, g, d),
-    }
+    """The three facts keyed exactly."""
+    return {name: exact_fact(wh, name) for name in EXACT_FACTS}
+
+
+def _exact_after_initial_load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return exact_fact(loaded_warehouse(spark, data_dir, (2019,), "exact-fact", tables=list(EXACT_FACTS[name][1])), name)
 
 
 def fact_financial_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """One financial fact per staging row of the initial load, -1 where unmatched."""
-    return exact_facts(loaded_warehouse(spark, data_dir, (2019,), "exact-fin"))["FinancialMeasurement"]
+    return _exact_after_initial_load(spark, data_dir, "FinancialMeasurement")
 
 
 def fact_demographic_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wage fact per staging row of the initial load, -1 where unmatched."""
-    return exact_facts(loaded_warehouse(spark, data_dir, (2019,), "exact-dem"))["DemographicMeasurement"]
+    return _exact_after_initial_load(spark, data_dir, "DemographicMeasurement")
 
 
 def fact_health_care_cost_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cost fact per staging row of the initial load, -1 where unmatched."""
-    return exact_facts(loaded_warehouse(spark, data_dir, (2019,), "exact-cost"))["HealthCareCost"]
+    return _exact_after_initial_load(spark, data_dir, "HealthCareCost")
 
 
 FOREIGN_KEYS = {
@@ -171,7 +185,7 @@ DIMENSION_KEY = {"HospitalInfo": "HospitalID", "GeographicInfo": "GeographicID",
 
 def fact_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exact fact and foreign key: rows, rows at -1, and keys resolving to nothing."""
-    wh = loaded_warehouse(spark, data_dir, (2019,), "fk-check")
+    wh = loaded_warehouse(spark, data_dir, (2019,), "fk-check", tables=DIMENSION_TABLES + STAGING_TABLES)
     out = None
     for fact, df in exact_facts(wh).items():
         for column, dim in FOREIGN_KEYS[fact]:
@@ -186,9 +200,14 @@ def fact_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def any_order_sum(measure: str) -> Column:
+    """A sum that does not depend on the order of the rows, as one of floating-point numbers does."""
+    return F.sum(F.col(measure).cast("decimal(38,10)")).cast("double").alias(measure)
+
+
 def exact_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exact fact and measure: staging and fact row counts and totals."""
-    wh = loaded_warehouse(spark, data_dir, (2019,), "reconcile")
+    wh = loaded_warehouse(spark, data_dir, (2019,), "reconcile", tables=DIMENSION_TABLES + STAGING_TABLES)
     staging_of = {"FinancialMeasurement": ("FinancialMeasurementStaging", FINANCIAL_MEASURES),
                   "DemographicMeasurement": ("DemographicMeasurementStaging", list(WAGE_MEASURES)),
                   "HealthCareCost": ("HealthCareCostStaging", list(COST_MEASURES))}
@@ -196,8 +215,8 @@ def exact_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     for fact, df in exact_facts(wh).items():
         staging_name, measures = staging_of[fact]
         staging = wh.table(staging_name)
-        s = staging.agg(F.count(F.lit(1)).alias("staging_rows"), *[F.sum(m).alias(m) for m in measures])
-        f = df.agg(F.count(F.lit(1)).alias("fact_rows"), *[F.sum(m).alias(m) for m in measures])
+        s = staging.agg(F.count(F.lit(1)).alias("staging_rows"), *map(any_order_sum, measures))
+        f = df.agg(F.count(F.lit(1)).alias("fact_rows"), *map(any_order_sum, measures))
         both = s.select("staging_rows", F.struct(*measures).alias("s")).crossJoin(
             f.select("fact_rows", F.struct(*measures).alias("f")))
         rows = both.select(F.explode(F.array(*[F.struct(
@@ -261,3 +280,24 @@ def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None,
         rows = spark.read.parquet(path)
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+def publish_warehouse_to_database(spark: SparkSession, data_dir: str, url: str | None = None,
+                                  driver: str | None = DERBY_DRIVER) -> DataFrame:
+    """Publish all ten tables after every yearly load, then compare the database with the warehouse.
+
+    Without ``url`` the database is an in-memory one that only this process can reach.
+    """
+    url = url or f"jdbc:derby:memory:starforge_{uuid.uuid4().hex[:8]};create=true"
+    wh = Warehouse(spark, new_run_folder(spark, "publish"))
+
+    def published(step: str, year: int) -> None:
+        if step == "done":
+            publish(wh, url, driver)
+
+    run_yearly_load(wh, read_cost_lines(spark, data_dir), read_wage_lines(spark, data_dir), ALL_YEARS, on_step=published)
+    out = []
+    for name in WAREHOUSE_TABLES:
+        back = published_table(wh, url, name, driver)
+        out.append((name, back.count(), bool(same_multiset(wh.table(name), back).first()["same"])))
+    return spark.createDataFrame(out, "table string, rows bigint, matches boolean")

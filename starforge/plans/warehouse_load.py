@@ -22,6 +22,7 @@ from starforge.plans.model import (
     COST_FEED_COLUMNS,
     COST_SOURCE_HEADERS,
     DATES,
+    DIMENSION_TABLES,
     FACT_TABLES,
     GEOGRAPHY,
     HOSPITAL,
@@ -37,6 +38,24 @@ from starforge.sources.xlsx import read_workbooks
 
 StepHook = Callable[[str, int], None]
 
+#: What each fact table is built from. A load that is asked for some tables builds only these
+#: and what they need, and never reads a feed that no such table comes from.
+FACT_INPUTS = {
+    "FinancialMeasurement": ("FinancialMeasurementStaging", "DateDimension", "HospitalInfo", "GeographicInfo"),
+    "DemographicMeasurement": ("DemographicMeasurementStaging", "DateDimension", "OccupationalInfo"),
+    "HealthCareCost": ("HealthCareCostStaging", "DateDimension", "HospitalInfo", "GeographicInfo"),
+}
+
+
+def with_inputs(tables: Iterable[str] | None) -> list[str]:
+    """The named tables and all that they are built from; every table if none is named."""
+    if tables is None:
+        return list(WAREHOUSE_TABLES)
+    wanted = set(tables)
+    for name in tables:
+        wanted.update(FACT_INPUTS.get(name, ()))
+    return [name for name in WAREHOUSE_TABLES if name in wanted]
+
 
 def year_end(year: int) -> str:
     return f"{year}-12-31"
@@ -50,12 +69,13 @@ def in_parallel(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
     return {name: future.result() for name, future in futures.items()}
 
 
-def load_dimensions(wh: Warehouse, model, as_of: str) -> dict[str, DataFrame]:
-    """Merge one drop's four dimensions into the stored ones and write them.
+def load_dimensions(wh: Warehouse, model, as_of: str, tables: Iterable[str] = WAREHOUSE_TABLES) -> dict[str, DataFrame]:
+    """Merge those of one drop's four dimensions that are in ``tables`` into the stored ones and
+    write them.
 
     Returns the change report of each dimension (batch keys as new, matched or updated).
     """
-    wh.ensure_tables([HOSPITAL.name, GEOGRAPHY.name, OCCUPATION.name, DATES.name])
+    wh.ensure_tables([name for name in DIMENSION_TABLES if name in tables])
     batches = {
         HOSPITAL.name: (HOSPITAL, model.hospitals),
         GEOGRAPHY.name: (GEOGRAPHY, model.places),
@@ -76,17 +96,14 @@ def load_dimensions(wh: Warehouse, model, as_of: str) -> dict[str, DataFrame]:
 
     tasks = {name: versioned(name, spec, batch) for name, (spec, batch) in batches.items()}
     tasks[DATES.name] = dates
-    reports = in_parallel(tasks)
-    return reports
+    return in_parallel({name: task for name, task in tasks.items() if name in tables})
 
 
-def load_staging(wh: Warehouse, model) -> None:
-    """Replace the three staging tables with the drop's staging rows."""
-    in_parallel({
-        "FinancialMeasurementStaging": lambda: wh.replace("FinancialMeasurementStaging", model.stage_financial),
-        "DemographicMeasurementStaging": lambda: wh.replace("DemographicMeasurementStaging", model.stage_demographic),
-        "HealthCareCostStaging": lambda: wh.replace("HealthCareCostStaging", model.stage_health_care_cost),
-    })
+def load_staging(wh: Warehouse, model, tables: Iterable[str] = WAREHOUSE_TABLES) -> None:
+    """Replace those of the three staging tables that are in ``tables`` with the drop's rows."""
+    rows = {"FinancialMeasurementStaging": model.stage_financial, "DemographicMeasurementStaging": model.stage_demographic,
+            "HealthCareCostStaging": model.stage_health_care_cost}
+    in_parallel({name: lambda name=name: wh.replace(name, rows[name]) for name in rows if name in tables})
 
 
 def coarse_fact_plans(wh: Warehouse) -> dict[str, Callable[[], DataFrame]]:
@@ -108,14 +125,14 @@ def coarse_facts(wh: Warehouse) -> dict[str, DataFrame]:
     return {name: plan() for name, plan in coarse_fact_plans(wh).items()}
 
 
-def build_fact_tables(wh: Warehouse, batch_year: int | None = None) -> None:
-    """Empty and rebuild the three fact tables (each a new version, switched in).
+def build_fact_tables(wh: Warehouse, batch_year: int | None = None, tables: Iterable[str] = WAREHOUSE_TABLES) -> None:
+    """Empty and rebuild the fact tables in ``tables`` (each a new version, switched in).
 
     A fact table the warehouse partitions by batch year keeps history instead: only the
     batch's partition is replaced, and its IDs continue above the largest ID of the other
     partitions (a one-row aggregate, added as a broadcast constant).
     """
-    wh.ensure_tables(FACT_TABLES)
+    wh.ensure_tables([name for name in FACT_TABLES if name in tables])
 
     def build(name, plan):
         def run():
@@ -131,26 +148,36 @@ def build_fact_tables(wh: Warehouse, batch_year: int | None = None) -> None:
                 wh.replace(name, df)
         return run
 
-    in_parallel({name: build(name, plan) for name, plan in coarse_fact_plans(wh).items()})
+    in_parallel({name: build(name, plan) for name, plan in coarse_fact_plans(wh).items() if name in tables})
+
+
+def step_name(step: str, tables: Iterable[str] | None) -> str:
+    """How the log names a step; one that built only some tables does not count for the others."""
+    return step if tables is None else f"{step} of {' '.join(with_inputs(tables))}"
 
 
 def load_batch(wh: Warehouse, cost_lines: DataFrame, wage_lines: DataFrame, year: int,
-               as_of: str | None = None, on_step: StepHook | None = None) -> dict[str, DataFrame]:
-    """Apply one drop: dimensions, then staging, then facts; log each finished step."""
+               as_of: str | None = None, on_step: StepHook | None = None,
+               tables: Iterable[str] | None = None) -> dict[str, DataFrame]:
+    """Apply one drop: dimensions, then staging, then facts; log each finished step.
+
+    With ``tables`` only these and their inputs are built.
+    """
     as_of = as_of or year_end(year)
-    wh.ensure_tables()
+    needed = with_inputs(tables)
+    wh.ensure_tables(needed)
     model = transform_batch(cost_lines, wage_lines)
     try:
-        reports = load_dimensions(wh, model, as_of)
-        wh.log_step(year, "dimensions")
+        reports = load_dimensions(wh, model, as_of, needed)
+        wh.log_step(year, step_name("dimensions", tables))
         if on_step:
             on_step("dimensions", year)
-        load_staging(wh, model)
-        wh.log_step(year, "staging")
+        load_staging(wh, model, needed)
+        wh.log_step(year, step_name("staging", tables))
         if on_step:
             on_step("staging", year)
-        build_fact_tables(wh, year)
-        wh.log_step(year, "done")
+        build_fact_tables(wh, year, needed)
+        wh.log_step(year, step_name("done", tables))
         if on_step:
             on_step("done", year)
     finally:
@@ -160,19 +187,22 @@ def load_batch(wh: Warehouse, cost_lines: DataFrame, wage_lines: DataFrame, year
 
 
 def run_yearly_load(wh: Warehouse, cost_feed: DataFrame, wage_feed: DataFrame,
-                    years: Iterable[int], on_step: StepHook | None = None) -> list[int]:
+                    years: Iterable[int], on_step: StepHook | None = None,
+                    tables: Iterable[str] | None = None) -> list[int]:
     """Apply the drops of ``years`` in order, skipping those the load log marks done.
 
+    With ``tables`` only these and their inputs are built.
+
     Returns the years applied by this call. A load stopped midway resumes at the first
     unfinished year, re-applying that year's dimensions (which changes nothing).
     """
-    done = wh.finished_batches()
+    done = wh.finished_batches(step_name("done", tables))
     applied = []
     for year in sorted(years):
         if year in done:
             continue
         load_batch(wh, cost_feed.where(F.col("file_year") == year),
-                   wage_feed.where(F.col("file_year") == year), year, on_step=on_step)
+                   wage_feed.where(F.col("file_year") == year), year, on_step=on_step, tables=tables)
         applied.append(year)
     return applied
 
@@ -228,4 +258,4 @@ def table_counts(wh: Warehouse, names: list[str] | None = None) -> DataFrame:
 
 __all__ = ["STAGING_TABLES", "build_fact_tables", "coarse_fact_plans", "coarse_facts", "in_parallel",
            "land_files", "load_batch", "load_dimensions", "load_files",
-           "load_staging", "run_yearly_load", "table_counts", "table_totals", "year_end"]
+           "load_staging", "run_yearly_load", "table_counts", "table_totals", "with_inputs", "year_end"]

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starforge.operators.keys import continue_keys, max_key, ordinal, ordinal_within
+from starforge.operators.keys import continue_keys, max_key, ordinal, ordinal_within, rank_by_number, running_total
 
 
 def test_ordinal_matches_sorted_position(spark):
@@ -25,6 +25,20 @@ def test_ordinal_dense_for_any_input(spark, values):
     assert got == [(v, i + 1) for i, v in enumerate(sorted(values))]
 
 
+def test_ranks_and_running_totals_over_many_buckets(spark):
+    values = [(i * 7919) % 1000 - 300 for i in range(1000)] + [1 << 62, (1 << 62) + 5]
+    df = spark.createDataFrame([(v, v % 7) for v in values] + [(None, 3)], "v long, w int").repartition(9)
+    ranked = sorted([-(1 << 63) if v is None else v for v in [None, *values]])
+    for bits in (3, 16):
+        got = {r["v"]: r["k"] for r in rank_by_number(df, ["v"], "k", bits).collect()}
+        assert got == {None if v == -(1 << 63) else v: i + 1 for i, v in enumerate(ranked)}
+    totals = {r["v"]: r["t"] for r in running_total(df, ["v"], F.col("w"), "t", 4).collect()}
+    assert totals == {None: 0, **{v: 3 + sum(u % 7 for u in values if u < v) for v in values}}
+    assert rank_by_number(df.limit(0), ["v"], "k").count() == 0
+    ties = spark.createDataFrame([(1, "b"), (1, "a"), (0, "c")], "v long, s string")
+    assert {r["s"]: r["k"] for r in rank_by_number(ties, ["v", "s"], "k").collect()} == {"c": 1, "a": 2, "b": 3}
+
+
 def test_ordinal_descending_and_ties_stay_dense(spark):
     df = spark.createDataFrame([(1,), (1,), (2,), (3,)], "v long")
     got = ordinal(df, [F.desc("v")], "k").collect()

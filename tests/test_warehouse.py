@@ -89,6 +89,18 @@ def feeds(spark):
     return cost, wage
 
 
+def test_a_fact_needs_only_the_tables_it_is_built_from(spark):
+    cost, wage = feeds(spark)
+    whole, part = new_warehouse(spark), new_warehouse(spark)
+    run_yearly_load(whole, cost, wage, [2019, 2020])
+    unread = wage.withColumn("naics", F.raise_error(F.lit("the wage feed was read")).cast("string"))
+    assert run_yearly_load(part, cost, unread, [2019, 2020], tables=["FinancialMeasurement"]) == [2019, 2020]
+    assert not part.exists("OccupationalInfo") and not part.exists("HealthCareCost")
+    assert same_multiset(whole.table("FinancialMeasurement"), part.table("FinancialMeasurement")).first()["same"]
+    # A load of some tables does not count as one of all.
+    assert run_yearly_load(part, cost, wage, [2019, 2020]) == [2019, 2020]
+
+
 def test_resume_after_stop_matches_uninterrupted_load(spark):
     cost, wage = feeds(spark)
     straight = new_warehouse(spark)
