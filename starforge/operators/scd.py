@@ -141,13 +141,15 @@ def versions_of(sightings: DataFrame, spec: DimensionSpec) -> DataFrame:
                                spec.current: following.isNull()})
 
 
-def scd2_backfill(stored: DataFrame, sightings: DataFrame, spec: DimensionSpec) -> DataFrame:
+def scd2_backfill(stored: DataFrame, sightings: DataFrame, spec: DimensionSpec,
+                  concerned: DataFrame | None = None) -> DataFrame:
     """Rewrite the history of the keys in ``sightings``, which holds all their batches.
 
-    Other keys stay as they are. A version that starts when a stored one did keeps its
+    ``concerned`` may name further keys, whose versions disappear. Other keys stay as they are. A version that starts when a stored one did keeps its
     surrogate key, so facts still find it; others get keys above the stored maximum.
     """
-    untouched = stored.join(sightings.select(*spec.keys).distinct(), list(spec.keys), "left_anti")
+    concerned = sightings.select(*spec.keys).distinct() if concerned is None else concerned
+    untouched = stored.join(concerned, list(spec.keys), "left_anti")
     start = [*spec.keys, spec.effective]
     known = stored.groupBy(*start).agg(F.max(spec.surrogate).alias(spec.surrogate))
     versions = versions_of(sightings, spec).join(known, start, "left")

@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 
 from starforge.operators.scd import scd2_merge
 from starforge.plans import batches
+from starforge.plans.histories import apply_feed_drop
 from starforge.plans.model import COST_FEED_SCHEMA, HOSPITAL, WAGE_FEED_SCHEMA, DimensionSpec
+from starforge.sources.warehouse import Warehouse
 
 READY_DDL = "file_year int"
 PROGRESS_DDL = "drop_year int, path string"
@@ -147,3 +149,21 @@ def append_staging_stream(spark: SparkSession, landing: str, root: str,
     if not done:
         return None
     return spark.read.parquet(*done.values())
+
+
+def keep_histories_stream(wh: Warehouse, landing: str, feed: str) -> None:
+    """Apply the drops of one feed (``cost`` or ``wage``) that land under ``landing``, in any order.
+
+    ``wh`` comes from ``open_histories``. After each drop its dimensions are written as all drops
+    so far give them in year order. Drops are taken one by one as they were announced; a drop
+    that the warehouse's log holds as finished is skipped after a restart.
+    """
+    schema = {"cost": COST_FEED_SCHEMA, "wage": WAGE_FEED_SCHEMA}[feed]
+    stream = wh.spark.readStream.schema(READY_DDL).option("maxFilesPerTrigger", 1).parquet(_ready_folder(landing))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        for year in _years(batch):
+            if year not in wh.finished_batches(feed):
+                apply_feed_drop(wh, feed, year, wh.spark.read.schema(schema).parquet(_drop_folder(landing, year)))
+
+    _run(stream, sink, f"{wh.root}/_stream-{feed}")
