@@ -73,10 +73,8 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def shared_pieces(nodes: DataFrame) -> DataFrame:
-    """``node``, ``place``, ``piece`` and the ``next`` piece of the same collection, for
-    the pieces that more than one node has."""
-    each = nodes.select("node", F.posexplode("pieces").alias("place", "piece"), "pieces").withColumn(
-        "next", F.expr(f"pieces[place - place % {PIECES} + (place + 1) % {PIECES}]")).drop("pieces")
+    """``node``, ``place`` and ``piece``, for the pieces that more than one node has."""
+    each = nodes.select("node", F.posexplode("pieces").alias("place", "piece"))
     # Two nodes suffice to tell, so a piece of many nodes is combined before the shuffle.
     several = each.groupBy("place", "piece").agg(F.min("node").alias("least"), F.max("node").alias("most"))
     return each.join(several.where("least < most").select("place", "piece"), ["place", "piece"], "left_semi")
@@ -86,51 +84,35 @@ def candidate_pairs(pieces: DataFrame) -> DataFrame:
     """Pairs of nodes that share a table key: ``a``, ``b``, the number of ``tables``, and
     whether a key is ``crowded``, with more nodes than are all paired with each other.
 
-    Within a table, nodes of one key are sorted by the pieces that follow in both
-    collections, which brings the most similar together. Each node is paired with the one
-    before it and with the first of those that agree in the key, in one more piece and in
-    two more. From the fourth node on that leaves pairs out, but all nodes of a key hang
-    together over its first.
+    The first three nodes of a key are paired with each other, all others with the first
+    alone. The nodes of a crowded key thus hang together over its smallest one, which is the
+    same in most tables of a group of copies, and what they leave out is compared later.
     """
-    first = pieces.where(f"place < {PIECES}").select("node", F.col("place").alias("i"), F.col("piece").alias("left"), F.col("next").alias("near"))
-    second = pieces.where(f"place >= {PIECES}").select("node", F.col("place").alias("j"), F.col("piece").alias("right"), F.col("next").alias("nearer"))
-    keys = first.join(second, "node").select(F.xxhash64("i", "j", "left", "right").alias("key"), "near", "nearer", "node")
+    first = pieces.where(f"place < {PIECES}").select("node", F.col("place").alias("i"), F.col("piece").alias("left"))
+    second = pieces.where(f"place >= {PIECES}").select("node", F.col("place").alias("j"), F.col("piece").alias("right"))
+    keys = first.join(second, "node").select(F.xxhash64("i", "j", "left", "right").alias("key"), "node")
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = heads = None
-        place = 0
+        # What stands before the batch: the key, its first node, the node before, and how many.
+        key_before, head_before, before, place_before = None, -1, -1, 0
         for batch in batches:
-            columns = np.stack([batch.column(c).to_numpy() for c in ("key", "near", "nearer", "node")])
-            if not columns.shape[1]:
+            key, node = batch.column("key").to_numpy(), batch.column("node").to_numpy()
+            if not len(node):
                 continue
-            last = np.full(4, -1) if heads is None else last
-            heads = [-1, -1, -1] if heads is None else heads
-            node, previous = columns[3], np.concatenate([last[3:], columns[3, :-1]])
-            agree = np.logical_and.accumulate(columns[:3] == np.concatenate([last[:3, None], columns[:3, :-1]], 1))
-            if previous[0] < 0:
-                agree[:, 0] = False
-            a, b = [node[agree[0]]], [previous[agree[0]]]
-            row = np.arange(len(node))
-            start = np.maximum.accumulate(np.where(agree[0], -1 - place, row))
-            places = row - start
-            place = int(places[-1])
-            crowded = places[agree[0]] > 2
-            for level in range(3):
-                start = np.maximum.accumulate(np.where(agree[level], -1, np.arange(len(node))))
-                head = np.where(start >= 0, node[start], heads[level])
-                heads[level] = head[-1]
-                a.append(node[agree[level]])
-                b.append(head[agree[level]])
-            last = columns[:, -1]
-            x, y = np.concatenate(a), np.concatenate(b)
-            many = np.concatenate([crowded, np.zeros(len(x) - len(crowded), bool)])
-            pairs = np.unique(np.stack([np.maximum(x, y), np.minimum(x, y), many]), axis=1, return_counts=True)
-            yield pa.record_batch({"a": pa.array(pairs[0][0]), "b": pa.array(pairs[0][1]), "n": pa.array(pairs[1]),
-                                   "crowded": pa.array(pairs[0][2] > 0)})
-
-    sorted_keys = keys.repartition("key").sortWithinPartitions("key", "near", "nearer", "node")
-    pairs = sorted_keys.mapInArrow(pair, "a long, b long, n long, crowded boolean")
-    return pairs.where("a != b").groupBy("a", "b").agg(F.sum("n").alias("tables"), F.max("crowded").alias("crowded"))
+            row, previous = np.arange(len(node)), np.concatenate([[before], node[:-1]])
+            new = np.concatenate([[key_before is None or key[0] != key_before], key[1:] != key[:-1]])
+            start = np.maximum.accumulate(np.where(new, row, -1))
+            head = np.where(start >= 0, node[start], head_before)
+            place = np.where(start >= 0, row - start, row + place_before + 1)
+            later, third = place > 0, place == 2
+            key_before, head_before, before, place_before = key[-1], head[-1], node[-1], int(place[-1])
+            a, b = np.concatenate([node[later], node[third]]), np.concatenate([head[later], previous[third]])
+            many = np.concatenate([place[later] > 2, np.zeros(third.sum(), bool)])
+            pairs, n = np.unique(np.stack([a, b, many]), axis=1, return_counts=True)
+            yield pa.record_batch({"a": pa.array(pairs[0]), "b": pa.array(pairs[1]), "n": pa.array(n), "crowded": pa.array(pairs[2] > 0)})
+
+    pairs = keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(pair, "a long, b long, n long, crowded boolean")
+    return pairs.groupBy("a", "b").agg(F.sum("n").alias("tables"), F.max("crowded").alias("crowded"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
