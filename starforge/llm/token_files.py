@@ -34,8 +34,8 @@ from starforge.session import new_run_folder
 TOKENIZER_FILE = "word_bpe_49k.json"
 MAGIC = b"TOK1"
 END_ID = 2
-FILE_TOKENS = 4_000_000
-CACHED_WORDS = 600_000
+FILE_TOKENS = 2_000_000
+CACHED_WORDS = 150_000
 
 
 class WordTokenizer:
