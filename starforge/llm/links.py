@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.tables import staged
 
 
+def drawn_in(links: DataFrame) -> DataFrame:
+    """Fewer links that connect the same nodes.
+
+    Each node keeps the link to its smallest neighbour, and its other smaller neighbours are
+    linked to that one instead. Where many nodes share their neighbours, as in a group of
+    copies, these links are the same for all and fall together.
+    """
+    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b")
+    down = down.withColumn("least", F.min("b").over(Window.partitionBy("a")))
+    return down.select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"),
+                       F.col("least").alias("b")).dropDuplicates()
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node each linked node can reach: ``node``, ``component``.
 
@@ -16,7 +29,8 @@ def components(links: DataFrame) -> DataFrame:
     number of rounds grows with the logarithm of the longest path. Links and labels stay
     in tables; nodes with many links are combined before they are shuffled.
     """
-    edges = staged(links.select("a", "b").union(links.select("b", "a")).where("a != b").dropDuplicates(), "links")
+    links = staged(drawn_in(links), "drawn-links")
+    edges = staged(links.union(links.select("b", "a")), "links")
     labels = edges.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component"))
     labels = staged(labels, "components")
     while True:
