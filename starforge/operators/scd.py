@@ -100,13 +100,14 @@ def initial_insert(batch: DataFrame, stored: DataFrame, spec: DimensionSpec, as_
 
 
 def scd2_merge(stored: DataFrame, batch: DataFrame, spec: DimensionSpec, as_of: str,
-               order: str = "first_record_no") -> MergeResult:
+               order: str = "first_record_no", report: DataFrame | None = None) -> MergeResult:
     """Type 2: expire current rows of updated keys at ``as_of`` and insert new versions.
 
     ``batch`` holds one row per natural key with the tracked columns and ``order``.
-    Returns the whole new dimension and the per-key change report.
+    Returns the whole new dimension and the per-key change report. The merge reads the
+    report several times; pass it as ``report`` if it has been written already.
     """
-    report = classify(stored, batch, spec, order)
+    report = classify(stored, batch, spec, order) if report is None else report
     updated = report.where(F.col("change_type") == "updated").select(*spec.keys).withColumn("_expire", F.lit(True))
     is_current = F.col(spec.current) == F.lit(True)
     expire = F.coalesce(F.col("_expire"), F.lit(False)) & is_current

@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.scd import scd1_merge, scd2_merge
+from starforge.operators.scd import classify, scd1_merge, scd2_merge
 from starforge.plans import facts
 from starforge.plans.batches import occupation_batch, transform_batch
 from starforge.plans.model import (
@@ -46,6 +46,9 @@ FACT_INPUTS = {
     "HealthCareCost": ("HealthCareCostStaging", "DateDimension", "HospitalInfo", "GeographicInfo"),
 }
 
+#: The tables that come from the wage feed alone; all others need the cost feed.
+WAGE_TABLES = {"OccupationalInfo", "DemographicMeasurementStaging"}
+
 
 def with_inputs(tables: Iterable[str] | None) -> list[str]:
     """The named tables and all that they are built from; every table if none is named."""
@@ -71,7 +74,7 @@ def in_parallel(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
 
 def load_dimensions(wh: Warehouse, model, as_of: str, tables: Iterable[str] = WAREHOUSE_TABLES) -> dict[str, DataFrame]:
     """Merge those of one drop's four dimensions that are in ``tables`` into the stored ones and
-    write them.
+    write them. A versioned dimension of which no key changed is left as it is.
 
     Returns the change report of each dimension (batch keys as new, matched or updated).
     """
@@ -84,8 +87,10 @@ def load_dimensions(wh: Warehouse, model, as_of: str, tables: Iterable[str] = WA
 
     def versioned(name, spec, batch):
         def run():
-            merged, report = scd2_merge(wh.table(name), batch, spec, as_of)
-            wh.replace(name, merged)
+            stored = wh.table(name)
+            report = wh.kept(f"{name}Changes", classify(stored, batch, spec))
+            if not report.where("change_type != 'matched'").isEmpty():
+                wh.replace(name, scd2_merge(stored, batch, spec, as_of, report=report).dimension)
             return report
         return run
 
@@ -166,6 +171,10 @@ def load_batch(wh: Warehouse, cost_lines: DataFrame, wage_lines: DataFrame, year
     as_of = as_of or year_end(year)
     needed = with_inputs(tables)
     wh.ensure_tables(needed)
+    if WAGE_TABLES.isdisjoint(needed):
+        wage_lines = wage_lines.limit(0)  # cleaning it would compute its medians
+    if WAGE_TABLES.issuperset(needed):
+        cost_lines = cost_lines.limit(0)
     model = transform_batch(cost_lines, wage_lines)
     try:
         reports = load_dimensions(wh, model, as_of, needed)

@@ -103,6 +103,12 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
         self._locations[name] = location
 
+    def kept(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` written once under the warehouse's folder, outside the catalog; goes with the old versions."""
+        location = self._new_location(name)
+        df.write.parquet(location)
+        return self.spark.read.schema(df.schema).parquet(location)
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add the rows of ``df`` to the table's current version."""
         self.ensure_tables([name])

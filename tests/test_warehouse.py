@@ -150,9 +150,11 @@ def test_repeating_the_last_drop_changes_nothing(spark):
     wh = new_warehouse(spark)
     run_yearly_load(wh, cost, wage, [2019, 2020, 2021])
     before = {name: spark.createDataFrame(wh.table(name).collect(), wh.table(name).schema) for name in WAREHOUSE_TABLES}
+    places = {name: wh.location(name) for name in ("HospitalInfo", "GeographicInfo", "OccupationalInfo")}
     load_batch(wh, cost.where("file_year = 2021"), wage.where("file_year = 2021"), 2021)
     for name in WAREHOUSE_TABLES:
         assert same_multiset(before[name], wh.table(name)).first()["same"], name
+    assert places == {name: wh.location(name) for name in places}  # not written again
 
 
 def test_truncate_keeps_schema_and_keys_restart(spark):
