@@ -27,8 +27,6 @@ CACHED_CHUNKS = 600_000
 #: Pairs of ids, and ranks with positions, are packed into one integer each.
 ID_BITS, POSITION_BITS = 24, 32
 POSITION_MASK = (1 << POSITION_BITS) - 1
-#: Marks a symbol that was merged into its left neighbour; no pair with it has a rank.
-NO_ID = (1 << ID_BITS) - 1
 
 
 def byte_symbols() -> list[str]:
@@ -48,7 +46,7 @@ class BytePairs:
         to_byte = {s: b for b, s in enumerate(symbols)}
         self.byte_ids = [vocabulary[s] for s in symbols]
         merges = [tuple(merge) for merge in loaded["model"]["merges"]]
-        self.ranks = {vocabulary[a] << ID_BITS | vocabulary[b]: rank for rank, (a, b) in enumerate(merges)}
+        self.entries = {vocabulary[a] << ID_BITS | vocabulary[b]: rank << POSITION_BITS for rank, (a, b) in enumerate(merges)}
         self.merged = [vocabulary[a + b] for a, b in merges]
         self.special = {t["content"]: t["id"] for t in loaded["added_tokens"]}
         self.strings = {i: bytes(to_byte[c] for c in token) for token, i in vocabulary.items()}
@@ -60,34 +58,41 @@ class BytePairs:
         """Merge neighbours, lowest rank first and leftmost among equals.
 
         Symbols form a doubly linked list. An entry of the queue holds a rank and a position;
-        when the pair there no longer has that rank, the entry is stale and skipped.
+        when the pair there no longer has that rank, the entry is stale and skipped. Symbols
+        merged into their left neighbour become -1.
         """
         ids = [self.byte_ids[b] for b in piece]
         n = len(ids)
-        rank_of, push, pop = self.ranks.get, heapq.heappush, heapq.heappop
-        queue = [rank << POSITION_BITS | at for at in range(n - 1)
-                 if (rank := rank_of(ids[at] << ID_BITS | ids[at + 1])) is not None]
+        entry_of, push, pop, merged = self.entries.get, heapq.heappush, heapq.heappop, self.merged
+        #: What the queue must say of the pair that starts at each position for it to be merged.
+        current = [entry_of(a << ID_BITS | b, -1) for a, b in zip(ids, ids[1:])]
+        queue = [entry | at for at, entry in enumerate(current) if entry >= 0]
         if not queue:
             return ids
         heapq.heapify(queue)
+        current.append(-1)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        ids.append(NO_ID)
         while queue:
             entry = pop(queue)
-            left, rank = entry & POSITION_MASK, entry >> POSITION_BITS
-            right = after[left]
-            if rank_of(ids[left] << ID_BITS | ids[right]) != rank:
+            left = entry & POSITION_MASK
+            if current[left] != entry - left:
                 continue
-            ids[left] = merged = self.merged[rank]
-            ids[right] = NO_ID
+            right = after[left]
+            ids[left] = both = merged[entry >> POSITION_BITS]
+            ids[right] = current[right] = -1
             after[left] = following = after[right]
             if following < n:
                 before[following] = left
-                if (rank := rank_of(merged << ID_BITS | ids[following])) is not None:
-                    push(queue, rank << POSITION_BITS | left)
-            if (previous := before[left]) >= 0 and (rank := rank_of(ids[previous] << ID_BITS | merged)) is not None:
-                push(queue, rank << POSITION_BITS | previous)
-        return [i for i in ids if i != NO_ID]
+                current[left] = entry = entry_of(both << ID_BITS | ids[following], -1)
+                if entry >= 0:
+                    push(queue, entry | left)
+            else:
+                current[left] = -1
+            if (previous := before[left]) >= 0:
+                current[previous] = entry = entry_of(ids[previous] << ID_BITS | both, -1)
+                if entry >= 0:
+                    push(queue, entry | previous)
+        return [i for i in ids if i >= 0]
 
     def _remember(self, text: str, ids: bytes) -> bytes:
         if len(text) < 64:
@@ -97,6 +102,8 @@ class BytePairs:
         return ids
 
     def _chunk(self, chunk: str) -> bytes:
+        if chunk.isascii() and chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha()):
+            return self._remember(chunk, array("i", self.merge(chunk.encode())).tobytes())
         pieces = PIECES.findall(chunk)
         coded = [self.cache.get(p) or self._remember(p, array("i", self.merge(p.encode())).tobytes()) for p in pieces]
         return coded[0] if len(pieces) == 1 else self._remember(chunk, b"".join(coded))
