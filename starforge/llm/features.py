@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.tables import id_and_text, map_batches, text_blocks
-from starforge.llm.words import LOWER, gram_hashes, word_bounds, word_hashes
+from starforge.llm.words import LOWER, word_bounds, word_hashes
 
 #: One number per text; shares lie between 0 and 1.
 STRUCTURE = ("words", "distinct_words", "repeated_neighbours", "capitals", "symbols", "digits", "beyond_ascii",
@@ -93,36 +94,40 @@ def bucket(hashes: np.ndarray, bits: int = HASH_BITS) -> np.ndarray:
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, learn_from: Column, most: int) -> DataFrame:
     """Up to ``most`` labelled documents in an order that does not depend on the data's
-    layout: ``doc_id``, ``text`` and the label columns. Ids with two labels count once."""
-    chosen = (labels.where(F.col("doc_id").isNotNull() & learn_from).dropDuplicates(["doc_id"])
+    layout: ``doc_id``, ``text`` and the label columns. Of an id's several label rows the
+    greatest counts, compared column by column."""
+    marks = F.max(F.struct(*[c for c in labels.columns if c != "doc_id"])).alias("marks")
+    chosen = (labels.where(F.col("doc_id").isNotNull() & learn_from).groupBy("doc_id").agg(marks).select("doc_id", "marks.*")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     return id_and_text(docs).join(F.broadcast(chosen), "doc_id")
 
 
 def sample_features(sample: DataFrame, label_columns: list[str], prefixes: bool) -> dict[str, np.ndarray]:
-    """Labels and features of a bounded sample, on the driver, one of each family of near
-    copies: ``labels``, ``structure``, and for every feature the number of its ``text``."""
+    """Labels and features of a bounded sample, on the driver. Rows that agree in labels and
+    in every feature count once; no other row is left out. Returns ``labels``, ``structure``,
+    and for every ``feature`` the number of its ``text``."""
     def describe(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for block in blocks(batch.column("text")):
-            features, families = [], []
+            features, digests = [], []
             hashes = [block.words, *(block.prefixes(p) for p in PREFIX_BYTES)] if prefixes else []
             ends = np.searchsorted(block.text_of_word, np.arange(block.n_texts + 1))
             distinct = np.searchsorted(block.distinct_text, np.arange(block.n_texts + 1))
             for i in range(block.n_texts):
                 own = slice(ends[i], ends[i + 1])
-                grams = gram_hashes(block.words[own], 5)
-                families.append(int(grams.min() >> np.uint64(1)) if len(grams) else -1 - i)
                 numbers = [bucket(h[own], 64) for h in hashes] or [bucket(block.distinct_word[distinct[i]:distinct[i + 1]])]
                 features.append(np.unique(np.concatenate(numbers)))
+                marks = [batch.column(c)[block.first + i].as_py() for c in label_columns]
+                seen = repr(marks).encode() + block.structure[i].tobytes() + features[-1].tobytes()
+                digests.append(blake2b(seen, digest_size=16).digest())
             rows = slice(block.first, block.first + block.n_texts)
             out = {c: batch.column(c)[rows] for c in label_columns}
             out["structure"] = pa.array(list(block.structure), pa.list_(pa.float32()))
             out["features"] = pa.array(features, pa.list_(pa.int32()))
-            yield pa.record_batch({**out, "family": pa.array(families, pa.int64())})
+            yield pa.record_batch({**out, "digest": pa.array(digests, pa.binary())})
 
-    schema = ", ".join(f"{c} int" for c in label_columns) + ", structure array<float>, features array<int>, family long"
+    schema = ", ".join(f"{c} int" for c in label_columns) + ", structure array<float>, features array<int>, digest binary"
     table = map_batches(sample, describe, schema).toArrow()
-    _, one = np.unique(table["family"].to_numpy(), return_index=True)
+    _, one = np.unique(table["digest"].to_numpy(), return_index=True)
     table = table.take(one).combine_chunks()
     lists = pa.concat_arrays(table["features"].chunks) if len(one) else pa.array([], pa.list_(pa.int32()))
     return {"labels": np.stack([table[c].to_numpy() for c in label_columns], 1) if len(one) else np.zeros((0, len(label_columns)), int),

@@ -10,9 +10,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starforge.llm import bpe, byte_dedup, decontaminate, exact_dedup, lm_score, near_dedup, repeats, substring_dedup, token_files, toxicity
+from starforge.llm import bpe, byte_dedup, decontaminate, exact_dedup, features, lm_score, near_dedup, repeats, substring_dedup, token_files, toxicity
 from starforge.llm import quality as quality_module
 from starforge.llm.attention import Attention, score_sequences
 
@@ -256,6 +257,16 @@ def test_classifiers_find_unseen_documents(spark):
     assert sum((scores[i] >= 0.7) == bool(q) for i, q, _ in labels if i in unseen) >= 0.95 * len(unseen)
 
 
+def test_only_copies_with_equal_labels_are_left_out_of_training(spark):
+    shared = "one passage that every text has " * 3
+    docs = spark.createDataFrame([(i, shared + f"ending {i % 6}") for i in range(12)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i != 11)) for i in range(12)] + [(0, 0)], "doc_id long, quality int")
+    sample = features.labelled_sample(docs, labels, F.lit(True), 100)
+    assert {r["doc_id"]: r["quality"] for r in sample.collect()} == {i: int(i != 11) for i in range(12)}
+    found = features.sample_features(sample, ["quality"], prefixes=False)
+    assert sorted(found["labels"][:, 0].tolist()) == [0] + [1] * 6
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
