@@ -12,6 +12,7 @@ from starforge.plans import dimension_jobs as dj
 from starforge.plans import feed_jobs as fj
 from starforge.plans import model_jobs as mj
 from starforge.plans import profile_jobs as pj
+from starforge.plans import recovery_jobs as rc
 from starforge.plans import report_jobs as rj
 from starforge.plans import trend_jobs as tj
 
@@ -70,6 +71,8 @@ CASES = {
     "constant_mix_wage_index": (tj.constant_mix_wage_index, tj.CONSTANT_MIX_WAGE_INDEX_SQL),
     "dashboard_report_table": (tj.dashboard_report_table, tj.DASHBOARD_REPORT_TABLE_SQL),
     "cost_wage_elasticity": (tj.cost_wage_elasticity, tj.COST_WAGE_ELASTICITY_SQL),
+    "costs_by_calendar_quarter": (rc.costs_by_calendar_quarter, rc.COSTS_BY_CALENDAR_QUARTER_SQL),
+    "recovery_after_pandemic": (rc.recovery_after_pandemic, rc.RECOVERY_AFTER_PANDEMIC_SQL),
     "late_drop_backfill": (dj.late_drop_backfill, dj.LATE_DROP_BACKFILL_SQL),
     "feed_column_profile": (pj.feed_column_profile, pj.FEED_COLUMN_PROFILE_SQL),
 }
