@@ -24,6 +24,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: A blank between other white space belongs to no chunk of its own.
 LOOSE_BLANK = regex.compile(r"\s (?:\s|$)")
 CACHED_CHUNKS = 600_000
+DECODED_AT_ONCE = 1 << 18
 #: Pairs of ids, and ranks with positions, are packed into one integer each.
 ID_BITS, POSITION_BITS = 24, 32
 POSITION_MASK = (1 << POSITION_BITS) - 1
@@ -51,6 +52,10 @@ class BytePairs:
         self.special = {t["content"]: t["id"] for t in loaded["added_tokens"]}
         self.strings = {i: bytes(to_byte[c] for c in token) for token, i in vocabulary.items()}
         self.strings |= {i: token.encode() for token, i in self.special.items()}
+        known = [self.strings.get(i, b"") for i in range(max(self.strings) + 1)]
+        self.size = np.array([*map(len, known)])
+        self.start = np.cumsum(self.size) - self.size
+        self.flat = np.frombuffer(b"".join(known), np.uint8)
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.cache: dict[str, bytes] = {}
 
@@ -134,6 +139,21 @@ class BytePairs:
         """Concatenate the ids' vocabulary strings; bytes that are no UTF-8 become U+FFFD."""
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
+    def decode_all(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Decode many texts, whose ids stand in a row and end at ``ends``, as ``decode`` does."""
+        parts = [np.zeros(0, np.uint8)]
+        for at in range(0, len(ids), DECODED_AT_ONCE):
+            some = ids[at:at + DECODED_AT_ONCE]
+            size = self.size[some]
+            reached = np.cumsum(size)
+            parts.append(self.flat[np.repeat(self.start[some] - reached + size, size) + np.arange(reached[-1])])
+        offsets = np.concatenate([[0], np.cumsum(self.size[ids])])[np.concatenate([[0], ends])]
+        texts = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.concatenate(parts))])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # some ids end within a character
+            return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+
 
 @functools.lru_cache(maxsize=2)
 def coder_for(spec: str) -> BytePairs:
@@ -156,10 +176,8 @@ def decoder(spec: str) -> Callable[[Column], Column]:
     """Column function: token ids to text. No ids give an empty text."""
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        coder = coder_for(spec)
-        values = ids.flatten().to_numpy(zero_copy_only=False)
-        ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        return pa.array([coder.decode(values[a:b].tolist()) for a, b in zip([0, *ends[:-1]], ends)], pa.string())
+        ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        return coder_for(spec).decode_all(ids.flatten().to_numpy(zero_copy_only=False), ends)
     return decode
 
 

@@ -81,6 +81,14 @@ def test_encoding_equals_the_library_and_decodes(docs, rows):
     assert all((r[0] or "") == r[1] for r in found)
 
 
+def test_many_texts_decode_as_each_alone():
+    coder = bpe.BytePairs(bpe.read_vocabulary())
+    texts = [coder.encode(t).tolist() for t in ("", "plain words", "é中🙂", "")]
+    for ids in (texts, [*texts, coder.encode("🙂").tolist()[:1], [0, 1]], []):
+        flat = np.array([i for t in ids for i in t], np.int32)
+        assert coder.decode_all(flat, np.cumsum([*map(len, ids)], dtype=np.int64)).to_pylist() == [*map(coder.decode, ids)]
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)) as file:
         spec = file.read()
