@@ -214,6 +214,22 @@ def test_no_task_holds_all_passages_of_a_frequent_line(spark):
         assert {r["doc_id"]: {b for s in r["spans"] or [] for b in range(s["start"], s["end"])} for r in found} == expected
 
 
+def test_text_of_copies_does_not_travel(spark):
+    """Texts made up for the test: copies of one, and a text that shares only its first half."""
+    pick = random.Random(11)
+    half = lambda: " ".join("".join(pick.choices("abcdefghij", k=5)) for _ in range(60))
+    first, second = half(), half()
+    for rule in (substring_dedup.EARLIER_START, byte_dedup.EARLIER_DOCUMENT):
+        def shared(texts):
+            rows = [(key, key, text) for key, text in enumerate(texts, start=1)]
+            anchors = repeats.shared_anchors(spark.createDataFrame(rows, "row_key long, doc_id long, text string").repartition(3), rule, 2, 256)
+            return {r["row_key"]: (len(r["grams"]), len(r["seen"])) for r in anchors.where("row_key is not null").collect()}
+        copies = shared([f"{first} {second}"] * 4)
+        assert set(copies) == {2, 3, 4} and all(moved == 0 and seen > 3 for moved, seen in copies.values())
+        near = shared([f"{first} {second}", f"{first} {half()}"])
+        assert near[2][0] <= 2 < near[2][1]
+
+
 def test_word_counts_behind_the_language_model(docs, rows):
     held = lambda i: i is not None and zlib.crc32(str(i).encode()) % 10 == 0
     texts = [(i, [*BLANK_WORDS.findall(lower(t)), "\n"]) for i, t, *_ in rows]
