@@ -53,6 +53,19 @@ def test_coarse_facts(small_warehouse):
     assert keys(cost, "HospitalID", "GeographicID", "DateID") == [(1, 1, 3), (2, 1, 3), (3, 3, 3)]
 
 
+def test_hospitals_are_dealt_over_tasks_before_they_meet_their_places(small_warehouse):
+    wh = small_warehouse
+    hospitals = wh.spark.range(200).selectExpr("id as HospitalID", "concat('H', id) as Hospital_Name", "true as IsCurrent")
+    places = wh.spark.range(50).selectExpr("id as GeographicID", "'AL' as State_Code")
+    staging = wh.table("FinancialMeasurementStaging").limit(1).crossJoin(hospitals.select("Hospital_Name")).drop(
+        "HospitalName", "StateCode").withColumnRenamed("Hospital_Name", "HospitalName").withColumn("StateCode", F.lit("AL"))
+    fin = facts.fact_financial_coarse(staging, wh.table("DateDimension"), hospitals, places)
+    rows = fin.select("ID", "HospitalID", "GeographicID", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r["ID"], r["HospitalID"], r["GeographicID"]) for r in rows) == [
+        (50 * h + g + 1, h, g) for h in range(200) for g in range(50)]
+    assert len({r["task"] for r in rows}) > 1
+
+
 def test_exact_facts(small_warehouse):
     wh = small_warehouse
     h, g, d = wh.table("HospitalInfo"), wh.table("GeographicInfo"), wh.table("DateDimension")
