@@ -178,7 +178,8 @@ def shared_anchors(texts: DataFrame, rule: Rule, buckets: int, most: int) -> Dat
         alike = passages == 1
         if rule.within:
             later |= keys[row] != keys[head]
-            again = np.bincount(group, row == head)[group] > 1
+            # Several places in the earliest document are compared window by window.
+            again = np.bincount(group, ~later)[group] > 1
             known |= again
             known &= ~alike | again
         else:
@@ -212,6 +213,7 @@ def shared_anchors(texts: DataFrame, rule: Rule, buckets: int, most: int) -> Dat
             if rule.within:
                 first_key = np.minimum.reduceat(np.where(later, np.iinfo(np.int64).max, key_of), start)
                 later |= key_of != np.repeat(first_key, size)
+                differ |= np.add.reduceat((~later).astype(np.int64), start) > 1
             known, seen = known.copy(), seen.copy()
             known[order] = np.repeat((shared | (size > 1)) & differ, size)
             seen[order] = later & ~np.repeat(differ, size)
