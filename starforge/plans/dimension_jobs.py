@@ -295,8 +295,7 @@ def load_dimensions(spark: SparkSession, data_dir: str, year: int = 2019) -> Dat
             out.append((name, counts["new_keys"], counts["changed_keys"] if name != DATES.name else 0,
                         wh.rows(name)))
     finally:
-        model.clean_cost.unpersist()
-        model.clean_wage.unpersist()
+        model.release()
     return spark.createDataFrame(out, "dimension string, new_keys bigint, changed_keys bigint, rows bigint")
 
 

@@ -85,8 +85,7 @@ def transform_batch(spark: SparkSession, data_dir: str, year: int = 2021) -> Dat
     try:
         counts = [(name, df.count()) for name, df in outputs.items()]
     finally:
-        model.clean_cost.unpersist()
-        model.clean_wage.unpersist()
+        model.release()
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 

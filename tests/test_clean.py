@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import re
+
 from pyspark.sql import functions as F
 
 from starforge.operators.clean import column_medians, impute_medians, keep_first
@@ -105,3 +109,27 @@ def test_keep_first_independent_of_partitioning(spark):
         got = keep_first(df.repartition(parts), ["key"], "ord", ["name"], first_as="first", count_as="n").collect()
         assert {r["key"]: (r["first"], r["name"]) for r in got} == expected
         assert sum(r["n"] for r in got) == 500
+
+
+def test_number_reading_is_compiled_by_the_jvm(spark):
+    """The JVM leaves methods of more than 8,000 bytes interpreted."""
+    for df in (batches.wage_lines_before_fill(wage_lines(spark, [{}])), batches.parse_cost_amounts(cost_lines(spark, [{}]))):
+        text = io.StringIO()
+        with contextlib.redirect_stdout(text):
+            df.explain("codegen")
+        assert all(int(size) < 8000 for size in re.findall(r"maxMethodCodeSize:(\d+)", text.getvalue()))
+
+
+def test_a_drop_in_one_file_is_read_by_many_tasks(spark):
+    rows = [{"tot_emp": str(i), "hospital_name": f"H{i}", "a_mean": "*" if i == 7 else str(i)} for i in range(200)]
+    model = batches.transform_batch(cost_lines(spark, rows).coalesce(1), wage_lines(spark, rows).coalesce(1))
+    try:
+        for clean in (model.clean_cost, model.clean_wage):
+            text = io.StringIO()
+            with contextlib.redirect_stdout(text):
+                clean.explain("formatted")
+            assert "REPARTITION_BY_COL" in text.getvalue()
+            assert clean.count() == 200
+        assert model.clean_wage.where("record_no = 8").first()["a_mean"] == 100  # the middle of 0 to 199 without 7
+    finally:
+        model.release()
