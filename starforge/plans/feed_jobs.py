@@ -191,19 +191,26 @@ def validate_cost_lines(cost: DataFrame) -> DataFrame:
     date that does not read), 'duplicate' (an earlier 'ok' line of the same drop equal
     after parsing).
     """
-    bad = functools.reduce(operator.or_, [currency(F.col(c)).isNull() for c in MONEY_COLUMNS], (
-        ~F.col("provider_ccn").rlike(_DIGITS)
-        | parse_decimal(F.col("cost_to_charge_ratio")).isNull()
-        | parse_mdy_date(F.col("fiscal_year_begin_date")).isNull()))
-    checked = cost.withColumn("reason", F.when(_first_missing(COST_FEED_COLUMNS), "missing").when(
+    read = cost.withColumns({"_amounts": F.transform(F.array(*MONEY_COLUMNS), lambda amount: currency(amount)),
+                             "_ratio": parse_decimal(F.col("cost_to_charge_ratio"))})
+    bad = (~F.col("provider_ccn").rlike(_DIGITS) | F.exists("_amounts", F.isnull) | F.col("_ratio").isNull()
+           | parse_mdy_date(F.col("fiscal_year_begin_date")).isNull())
+    checked = read.withColumn("reason", F.when(_first_missing(COST_FEED_COLUMNS), "missing").when(
         bad, "unparseable").otherwise("ok"))
-    ok = batches.parse_cost_amounts(checked.where(F.col("reason") == "ok"))
-    firsts = distinct_first(ok, ["file_year", *COST_FEED_COLUMNS], "record_no").select(
-        "record_no", F.lit(True).alias("_first"))
-    return checked.join(firsts, "record_no", "left").select(
+    # Lines are compared by 128 bits of hash, so that no whole line has to move. An 'ok' line has
+    # no nulls; the others have no hash and equal nothing.
+    texts = [c for c in COST_FEED_COLUMNS if c not in [*MONEY_COLUMNS, "cost_to_charge_ratio"]]
+    halves = [F.xxhash64(F.lit(seed), "file_year", *texts, "_ratio", "_amounts") for seed in (1, 2)]
+    hashed = checked.withColumn("_hash", F.when(F.col("reason") == "ok", F.struct(*[h.alias(f"h{i}") for i, h in enumerate(halves)])))
+    repeated = hashed.groupBy("_hash").agg(
+        F.min("record_no").alias("_first"), F.count(F.lit(1)).alias("_lines")).where(F.col("_lines") > 1)
+    # Stored, so that Spark knows how few they are and sends them to the lines, not the lines to them.
+    folder = new_run_folder(cost.sparkSession, "repeated-lines")
+    repeated.write.parquet(folder)
+    repeated = cost.sparkSession.read.schema(repeated.schema).parquet(folder)
+    return hashed.join(repeated, "_hash", "left").select(
         "record_no", "file_year", *COST_FEED_COLUMNS,
-        F.when((F.col("reason") == "ok") & F.col("_first").isNull(), "duplicate").otherwise(
-            F.col("reason")).alias("reason"))
+        F.when(F.col("record_no") > F.col("_first"), "duplicate").otherwise(F.col("reason")).alias("reason"))
 
 
 def validate_wage_lines(wage: DataFrame) -> DataFrame:

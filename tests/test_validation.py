@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import tempfile
 
 from starforge.plans.feed_jobs import store_checked_lines, validate_cost_lines, validate_wage_lines
@@ -25,3 +27,12 @@ def test_stored_lines_keep_their_cells(spark):
 def test_no_lines(spark):
     root = tempfile.mkdtemp(prefix="validation-")
     assert store_checked_lines(validate_wage_lines(wage_lines(spark, [{}]).limit(0)), f"{root}/wage").count() == 0
+
+
+def test_whole_lines_stay_where_they_are(spark):
+    """Repeated lines are found by hash; only a list of those that repeat reaches the lines."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        validate_cost_lines(cost_lines(spark, [{}, {}, {"city": "BOAZ"}])).explain("formatted")
+    assert "BroadcastHashJoin" in text.getvalue() and "SortMergeJoin" not in text.getvalue()
+    assert "hashpartitioning" not in text.getvalue()
