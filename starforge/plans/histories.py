@@ -49,7 +49,7 @@ def open_histories(spark: SparkSession, root: str,
 def drop_batches(feed: str, lines: DataFrame) -> dict[DimensionSpec, DataFrame]:
     """The dimension rows of one drop of the feed ``cost`` or ``wage``."""
     if feed == "cost":
-        clean = batches.clean_cost_lines(lines)
+        clean = batches.clean_cost_lines(batches.spread(lines))
         return {HOSPITAL: batches.dim_hospital_rows(clean), GEOGRAPHY: batches.dim_geography_rows(clean)}
     return {OCCUPATION: batches.occupation_batch(batches.wage_lines_without_fill(lines))}
 
@@ -60,6 +60,7 @@ def apply_drop(wh: Warehouse, spec: DimensionSpec, year: int, batch: DataFrame)
     ``batch`` is the whole drop of ``year``; if that year was applied before, it replaces it,
     and what only the earlier one caused disappears. Applying a drop again changes nothing.
     """
+    batch = wh.kept(f"{spec.name}Batch", batch)  # read several times below; the drop is cleaned once
     log, stored, keys = wh.table(said(spec)), wh.table(spec.name), list(spec.keys)
     newest = log.agg(F.max("drop_year")).first()[0]
     if newest is None or year > newest:
@@ -95,7 +96,7 @@ def keyed_facts(wh: Warehouse, facts: DataFrame, year: int) -> DataFrame:
 
 def store_facts(wh: Warehouse, year: int, lines: DataFrame) -> None:
     """Make the drop's cleaned lines the facts of ``year``, in place of any that it had."""
-    clean = batches.clean_cost_lines(lines)
+    clean = batches.clean_cost_lines(batches.spread(lines))
     facts = clean.select("record_no", parse_digits(F.col("provider_ccn"), "provider_ccn").alias("Provider_CCN"),
                          F.col("state_code").alias("State_Code"), F.col("county").alias("County"), F.col("city").alias("City"),
                          "total_costs")

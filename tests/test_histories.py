@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starforge.operators.joins import same_multiset
 from starforge.plans.histories import (
     all_versions,
+    apply_drop,
     apply_feed_drop,
     facts_with_versions,
     open_histories,
@@ -81,3 +82,19 @@ def test_occupations_take_late_drops_too(spark):
     rows = all_versions(wh).where("table = 'OccupationalInfo'").collect()
     assert sorted((str(r["effective_date"])[:4], r["value"], r["is_current"]) for r in rows) == [
         ("2019", "99-0000", False), ("2020", "11-0000", True)]
+
+
+def test_a_drop_is_read_once(spark):
+    """However often the merge needs the drop's rows, they are computed a single time."""
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        computed.add(1)
+        return name
+
+    wh = open_histories(spark, new_run_folder(spark, "read-once"), (HOSPITAL,))
+    rows = spark.createDataFrame([(1, "ALPHA", 1), (2, "BETA", 2)], "Provider_CCN int, Hospital_Name string, first_record_no long")
+    apply_drop(wh, HOSPITAL, 2020, rows.withColumn("Hospital_Name", counted("Hospital_Name")))
+    assert computed.value == 2
+    assert {r["Hospital_Name"] for r in wh.table(HOSPITAL.name).collect()} == {"ALPHA", "BETA"}
