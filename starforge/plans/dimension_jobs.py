@@ -264,7 +264,8 @@ def late_drop_backfill(spark: SparkSession, data_dir: str, late: int = 2021,
     wh = _warehouse(spark, "late-drop")
     wh.ensure_tables([HOSPITAL.name])
     for year in on_time:
-        merged, _ = scd2_merge(wh.table(HOSPITAL.name), _batch(spark, data_dir, HOSPITAL, year), HOSPITAL, year_end(year))
+        batch = wh.kept("HospitalBatch", _batch(spark, data_dir, HOSPITAL, year))
+        merged, _ = scd2_merge(wh.table(HOSPITAL.name), batch, HOSPITAL, year_end(year))
         wh.replace(HOSPITAL.name, merged)
     drops = read_cost_lines(spark, data_dir).where(F.col("file_year").isin(late, *on_time))
     named = keep_first(
