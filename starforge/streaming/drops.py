@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starforge.operators.scd import scd2_merge
+from starforge.operators.scd import classify, scd2_merge
 from starforge.plans import batches
 from starforge.plans.histories import apply_feed_drop
 from starforge.plans.model import COST_FEED_SCHEMA, HOSPITAL, WAGE_FEED_SCHEMA, DimensionSpec
@@ -101,8 +101,13 @@ def upsert_dimension_stream(spark: SparkSession, landing: str, root: str,
                 raise ValueError(f"the drop of {year} landed after that of {latest} was applied; versions would overlap")
             stored = (spark.read.parquet(done[latest]) if latest is not None
                       else spark.createDataFrame([], _empty_schema(spark, spec)))
-            merged, _ = scd2_merge(stored, build_batch(spark.read.schema(schema).parquet(_drop_folder(landing, year))),
-                                   spec, f"{year}-12-31")
+            lines = batches.spread(spark.read.schema(schema).parquet(_drop_folder(landing, year)))
+            # Stored, as the merge reads it several times; the drop is cleaned once.
+            changes = f"{root.rstrip('/')}/changes/drop={year}"
+            report = classify(stored, build_batch(lines), spec)
+            report.write.mode("overwrite").parquet(changes)
+            report = spark.read.schema(report.schema).parquet(changes)
+            merged, _ = scd2_merge(stored, report, spec, f"{year}-12-31", report=report)
             path = f"{root.rstrip('/')}/versions/drop={year}"
             merged.write.mode("overwrite").parquet(path)
             progress.record(year, path)
@@ -141,7 +146,8 @@ def append_staging_stream(spark: SparkSession, landing: str, root: str,
             if year in done:
                 continue
             path = f"{staging}/drop_year={year}"
-            build_rows(spark.read.schema(schema).parquet(_drop_folder(landing, year))).write.mode("overwrite").parquet(path)
+            lines = batches.spread(spark.read.schema(schema).parquet(_drop_folder(landing, year)))
+            build_rows(lines).write.mode("overwrite").parquet(path)
             progress.record(year, path)
 
     _run(stream, sink, f"{root.rstrip('/')}/_checkpoint")
