@@ -135,7 +135,8 @@ def append_staging_stream(spark: SparkSession, landing: str, root: str,
     replayed micro-batch replaces rather than duplicates them. Drops may land in any order.
     Returns all staged rows.
     """
-    build_rows = build_rows or (lambda lines: batches.stage_demographic_rows(batches.clean_wage_lines(lines)))
+    read = batches.wage_lines_before_fill if build_rows is None else lambda lines: lines
+    build_rows = build_rows or (lambda numbers: batches.stage_demographic_rows(batches.fill_wages(numbers)))
     progress = DropProgress(spark, root)
     stream = spark.readStream.schema(READY_DDL).parquet(_ready_folder(landing))
     staging = f"{root.rstrip('/')}/staging"
@@ -146,8 +147,12 @@ def append_staging_stream(spark: SparkSession, landing: str, root: str,
             if year in done:
                 continue
             path = f"{staging}/drop_year={year}"
-            lines = batches.spread(spark.read.schema(schema).parquet(_drop_folder(landing, year)))
-            build_rows(lines).write.mode("overwrite").parquet(path)
+            # Kept, as the medians and the rows both come from them; the drop is read once.
+            lines = read(batches.spread(spark.read.schema(schema).parquet(_drop_folder(landing, year)))).persist()
+            try:
+                build_rows(lines).write.mode("overwrite").parquet(path)
+            finally:
+                lines.unpersist()
             progress.record(year, path)
 
     _run(stream, sink, f"{root.rstrip('/')}/_checkpoint")

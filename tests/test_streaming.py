@@ -2,7 +2,9 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from starforge.plans import batches
 from starforge.streaming.drops import append_staging_stream, land_drop, upsert_dimension_stream
 from tests.conftest import cost_lines, wage_lines
 
@@ -21,6 +23,21 @@ def test_every_file_of_a_drop_is_staged_once(spark, tmp_path):
     assert sorted(r["record_no"] for r in staged.collect()) == [y * 100 + i for y in (2019, 2020, 2021) for i in range(9)]
 
 
+def test_a_drop_is_read_once(spark, tmp_path, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(number):
+        seen.add(1)
+        return True
+
+    before_fill = batches.wage_lines_before_fill
+    monkeypatch.setattr(batches, "wage_lines_before_fill", lambda lines: before_fill(lines).where(counted("record_no")))
+    land_drop(wage_drop(spark, 2020), str(tmp_path / "landing"), 2020)
+    assert append_staging_stream(spark, str(tmp_path / "landing"), str(tmp_path / "sink")).count() == 9
+    assert seen.value == 9
+
+
 def test_dimension_takes_whole_drops_and_refuses_a_late_one(spark, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "sink")
     drop = lambda year, n: cost_lines(spark, [{"provider_ccn": f"01{i:04d}"} for i in range(n)], year).repartition(3)
