@@ -5,12 +5,13 @@ from __future__ import annotations
 import csv
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import same_multiset
-from starforge.plans import facts
+from starforge.plans import facts, warehouse_jobs
 from starforge.plans.model import COST_FEED_COLUMNS, COST_SOURCE_HEADERS, WAGE_FEED_COLUMNS, WAREHOUSE_TABLES
 from starforge.plans.warehouse_load import load_batch, load_files, run_yearly_load, table_totals
 from starforge.sources.warehouse import Warehouse
@@ -136,6 +137,22 @@ def test_resume_after_stop_matches_uninterrupted_load(spark):
     assert hospital_versions == 3  # A, B, A
 
 
+def test_a_resumed_load_and_the_one_it_is_compared_with_run_side_by_side(spark, monkeypatch):
+    both_began, seen = threading.Barrier(2, timeout=60), []
+
+    def load(wh, *args, **options):
+        if wh not in seen:
+            seen.append(wh)
+            both_began.wait()
+            wh.ensure_tables()
+
+    monkeypatch.setattr(warehouse_jobs, "run_yearly_load", load)
+    for read in ("read_cost_lines", "read_wage_lines"):
+        monkeypatch.setattr(warehouse_jobs, read, lambda *args: None)
+    rows = warehouse_jobs.warehouse_resume_after_stop(spark, "unused").collect()
+    assert [(r["table"], r["rows"], r["matches"]) for r in rows] == [(name, 0, True) for name in WAREHOUSE_TABLES]
+
+
 def test_resume_in_a_new_session_after_a_lost_driver(spark):
     cost, wage = feeds(spark)
     straight = new_warehouse(spark)
